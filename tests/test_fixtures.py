@@ -31,6 +31,7 @@ CASES = [
     (FX.melt_metrics, FX.MELT_METRICS_SQL),
     (FX.roc_auc, FX.ROC_AUC_SQL),
     (FX.regression_metrics, FX.REGRESSION_METRICS_SQL),
+    (FX.ingest_fixtures, FX.INGEST_FIXTURES_SQL),
 ]
 
 
@@ -82,3 +83,11 @@ def test_auc_matches_pairwise_count(spark):
     neg = [s for s, p in rows if not p]
     brute = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg) / (len(pos) * len(neg))
     assert abs(got - brute) < 1e-12
+
+
+def test_ingest_fixtures_rerun_is_stable(spark, sf0001, tmp_path):
+    out = str(tmp_path)
+    first = sorted(tuple(r) for r in FX.ingest_fixtures(spark, sf0001, out).collect())
+    again = sorted(tuple(r) for r in FX.ingest_fixtures(spark, sf0001, out).collect())
+    assert first == again
+    assert len(first) == len({r[0] for r in first})

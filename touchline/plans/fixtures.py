@@ -580,3 +580,59 @@ SELECT c.match_id, c.team_id, c.match_date, c.opponent_id, CASE WHEN c.match_dat
 FROM cand c LEFT JOIN s own ON own.team_id = c.team_id AND own.match_date = c.match_date
 WHERE c.rk = 1
 """
+
+
+# ---- landing fixture payloads as typed tables ------------------------------------------------
+
+MATCH_COLUMNS = ["fixture_id", "league_id", "season_id", "kickoff", "status", "stage", "round", "home_team_id",
+                 "home_team", "away_team_id", "away_team", "home_score", "away_score", "venue", "referee", "outcome",
+                 "fetched_at"]
+
+
+def match_rows(fixtures: DataFrame) -> DataFrame:
+    """One typed match row per fixture_id from its current fetch."""
+    m = fixture_sides(fixtures)
+    ref = referee_of()
+    outcome = (F.when((F.col("status") != "FT") | F.col("home_score").isNull() | F.col("away_score").isNull(), F.lit(None))
+               .when(F.col("home_score") > F.col("away_score"), "home")
+               .when(F.col("home_score") < F.col("away_score"), "away").otherwise("draw"))
+    return m.select("fixture_id", "league_id", "season_id", cal.parse_kickoff("starting_at").alias("kickoff"), "status",
+                    "stage", "round", "home_team_id", "home_team", "away_team_id", "away_team", "home_score",
+                    "away_score", F.col("venue.name").alias("venue"), ref["name"].alias("referee"),
+                    outcome.alias("outcome"), "fetched_at")
+
+
+def ingest_fixtures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land fixture payloads: matches (upserted, newest fetch wins), team details, lineups, quarantine.
+
+    Every table is partitioned by season. Fetches whose kick-off text does not
+    parse are also copied to a quarantine table for inspection; their match
+    row is still kept, with a null kick-off. Rerunning on the same input
+    leaves the same tables.
+    """
+    from touchline.session import output_path
+    from touchline.sources.writers import VersionedTable, upsert_latest, write_table
+
+    raw = _fixtures(spark, data_dir)
+    root = output_path(spark, out_dir, "fixtures_landed")
+    write_table(raw.filter(cal.parse_kickoff("starting_at").isNull()), f"{root}/quarantine", ["season_id"])
+    matches = VersionedTable(spark, f"{root}/matches", ["season_id"])
+    upsert_latest(matches, match_rows(raw), ["fixture_id"],
+                  [F.col("fetched_at").desc_nulls_last(), F.col("status").desc_nulls_last()])
+    seasons = current_fixtures(raw).select("fixture_id", "season_id")
+    team_stats = fixture_team_stats_of(raw).join(seasons, "fixture_id")
+    write_table(team_stats, f"{root}/team_stats", ["season_id"])
+    write_table(fixture_lineups_of(raw), f"{root}/lineups", ["season_id"])
+    return matches.read().select(*MATCH_COLUMNS)
+
+
+INGEST_FIXTURES_SQL = f"""
+SELECT fixture_id, league_id, season_id, {SQL_KICKOFF} AS kickoff, status, stage, round, h.id AS home_team_id,
+       h.name AS home_team, a.id AS away_team_id, a.name AS away_team,
+       CASE WHEN {SQL_PLAYED} THEN h.goals END AS home_score, CASE WHEN {SQL_PLAYED} THEN a.goals END AS away_score,
+       venue.name AS venue, list_filter(officials, lambda o: o.type_id = 1)[-1].name AS referee,
+       CASE WHEN status <> 'FT' OR h.goals IS NULL OR a.goals IS NULL THEN NULL
+            WHEN h.goals > a.goals THEN 'home' WHEN h.goals < a.goals THEN 'away' ELSE 'draw' END AS outcome,
+       fetched_at
+FROM {SQL_SIDES}
+"""
