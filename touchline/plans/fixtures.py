@@ -636,3 +636,20 @@ SELECT fixture_id, league_id, season_id, {SQL_KICKOFF} AS kickoff, status, stage
        fetched_at
 FROM {SQL_SIDES}
 """
+
+
+FIXTURE_RESULTS_STREAM_SQL = f"""
+SELECT fixture_id, status, fetched_at, h.id AS home_team_id, a.id AS away_team_id,
+       CASE WHEN {SQL_PLAYED} THEN h.goals END AS home_score, CASE WHEN {SQL_PLAYED} THEN a.goals END AS away_score
+FROM {SQL_SIDES}
+"""
+
+MATCH_OUTCOMES_STREAM_SQL = f"""
+WITH f AS (SELECT * FROM {SQL_FINISHED}),
+s AS (SELECT season_id, home_id AS team_id, hg AS gf, ag AS ga FROM f UNION ALL SELECT season_id, away_id, ag, hg FROM f)
+SELECT season_id, team_id, count(*) AS played, count(*) FILTER (WHERE gf > ga) AS wins,
+       count(*) FILTER (WHERE gf = ga) AS draws, count(*) FILTER (WHERE gf < ga) AS losses,
+       CAST(sum(gf) AS BIGINT) AS goals_for, CAST(sum(ga) AS BIGINT) AS goals_against,
+       CAST(3 * count(*) FILTER (WHERE gf > ga) + count(*) FILTER (WHERE gf = ga) AS BIGINT) AS points
+FROM s GROUP BY season_id, team_id
+"""
