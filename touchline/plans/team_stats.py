@@ -275,13 +275,13 @@ FROM f GROUP BY team_id, match_id, match_date, season_name, is_home
 """
 
 
-def chronological_split_of(rows: DataFrame, test_size: float = 0.2, date_col: str = "match_date",
-                           tie_order: list | None = None) -> DataFrame:
-    """Label the earliest ``floor((1 - test_size) * n)`` rows 'train', the rest 'test'.
+def chronological_positions(rows: DataFrame, date_col: str = "match_date",
+                            tie_order: list | None = None) -> DataFrame:
+    """Add ``_pos``: the 1-based position of each row in time order (null dates last).
 
     Exact and distributed: rows are counted per date, a window over the
-    distinct dates (not over the rows) gives each date its offset, and
-    row numbers are taken only within a date. Null dates sort last.
+    distinct dates (not over the rows) gives each date its offset, and row
+    numbers are taken only within a date.
     """
     tie_order = tie_order or [match_number("match_id").asc_nulls_last(), F.col("match_id"), F.col("team_id")]
     per_day = rows.groupBy(date_col).agg(F.count(F.lit(1)).alias("_day_n"))
@@ -289,13 +289,27 @@ def chronological_split_of(rows: DataFrame, test_size: float = 0.2, date_col: st
     w = Window.partitionBy(F.lit(0)).orderBy(F.col(date_col).asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = per_day.withColumn("_before", F.coalesce(F.sum("_day_n").over(w), F.lit(0)))
-    n = rows.agg(F.count(F.lit(1))).scalar()
-    keep = F.floor(n.cast("decimal(38,0)") * F.lit(Decimal(str(1 - test_size)))).cast("bigint")
     joined = rows.join(offsets.select(date_col, "_before"), rows[date_col].eqNullSafe(offsets[date_col]), "left") \
         .drop(offsets[date_col])
     within = Window.partitionBy(date_col).orderBy(*tie_order)
-    pos = F.col("_before") + F.row_number().over(within)
-    return joined.withColumn("split", F.when(pos <= keep, F.lit("train")).otherwise(F.lit("test"))).drop("_before")
+    return joined.withColumn("_pos", F.col("_before") + F.row_number().over(within)).drop("_before")
+
+
+def chronological_split_of(rows: DataFrame, test_size: float = 0.2, date_col: str = "match_date",
+                           tie_order: list | None = None) -> DataFrame:
+    """Label the earliest ``floor((1 - test_size) * n)`` rows 'train', the rest 'test'."""
+    n = rows.agg(F.count(F.lit(1))).scalar()
+    keep = F.floor(n.cast("decimal(38,0)") * F.lit(Decimal(str(1 - test_size)))).cast("bigint")
+    pos = chronological_positions(rows, date_col, tie_order)
+    return pos.withColumn("split", F.when(F.col("_pos") <= keep, F.lit("train")).otherwise(F.lit("test"))).drop("_pos")
+
+
+def chronological_folds(rows: DataFrame, folds: int, date_col: str = "match_date",
+                        tie_order: list | None = None) -> DataFrame:
+    """Add ``_fold`` in 0..folds-1: contiguous blocks of rows in time order."""
+    n = rows.agg(F.count(F.lit(1))).scalar()
+    pos = chronological_positions(rows, date_col, tie_order)
+    return pos.withColumn("_fold", F.least(F.floor((F.col("_pos") - 1) * folds / n), F.lit(folds - 1)).cast("int"))
 
 
 def split_rows(stats: DataFrame) -> DataFrame:
