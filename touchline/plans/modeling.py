@@ -129,49 +129,65 @@ def train_and_select(spark: SparkSession, data_dir: str, problem: str = "regress
 
 def gbt_grid_search_of(prep, trees=(50, 100, 200), rates=(0.01, 0.05, 0.1), depths=(3, 5, 7),
                        min_splits=(2, 5, 10), subsamples=(0.8, 1.0), folds: int = 3,
-                       refit_path: str | None = None) -> DataFrame:
+                       refit_path: str | None = None, parallelism: int | None = None) -> DataFrame:
     """Grid search over boosted-tree settings with contiguous time folds; refit and save the best.
 
     One model with the largest tree count is fitted per setting and fold; the
     smaller tree counts are scored from its per-iteration validation error,
     so the tree-count axis costs no extra fits. Minimum split size maps to
     MLlib's minimum instances per node (half the split size, at least 1).
+    The (setting, fold) fits are independent Spark jobs and are submitted
+    concurrently, ``parallelism`` at a time (default: the cluster's default
+    parallelism), as MLlib's own cross-validator does.
     """
+    from concurrent.futures import ThreadPoolExecutor
+    from itertools import product
+
     from pyspark.ml.regression import GBTRegressor
-    spark = prep.train.sparkSession
+
     from touchline.plans.team_stats import chronological_folds
+    spark = prep.train.sparkSession
+    trees, rates, depths, min_splits, subsamples = (list(trees), list(rates), list(depths), list(min_splits),
+                                                    list(subsamples))
     order = [match_number("match_id").asc_nulls_last(), F.col("match_id"), F.col("team_id"),
              F.col("is_home").asc_nulls_first(), F.col("season_name")]
-    train = chronological_folds(prep.train, folds, "match_date", order)
+    train = chronological_folds(prep.train, folds, "match_date", order).select("features", "label", "_fold")
     train = ds.materialize(train)
+    fold_rows = [(train.filter(F.col("_fold") != f).persist(), train.filter(F.col("_fold") == f).persist())
+                 for f in range(folds)]
+    variances = [val.agg(F.var_pop("label")).first()[0] or 0.0 for _, val in fold_rows]
     max_trees = max(trees)
+    settings = list(product(rates, depths, min_splits, subsamples))
+
+    def fit_one(job):
+        (rate, depth, ms, sub), f = job
+        fit_rows, val = fold_rows[f]
+        gbt = GBTRegressor(maxIter=max_trees, stepSize=rate, maxDepth=depth, minInstancesPerNode=max(1, ms // 2),
+                           subsamplingRate=sub, seed=zoo.SEED)
+        errs = gbt.fit(fit_rows).evaluateEachIteration(val, "squared")
+        var = variances[f]
+        return [1 - errs[t - 1] / var if var > 0 else float("nan") for t in trees]
+
+    jobs = [(st, f) for st in settings for f in range(folds)]
+    workers = parallelism or spark.sparkContext.defaultParallelism
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        fold_r2 = dict(zip(jobs, pool.map(fit_one, jobs)))
+    for fit_rows, val in fold_rows:
+        fit_rows.unpersist()
+        val.unpersist()
     results = []
-    for rate in rates:
-        for depth in depths:
-            for ms in min_splits:
-                for sub in subsamples:
-                    per_trees = {t: [] for t in trees}
-                    for f in range(folds):
-                        fit_rows = train.filter(F.col("_fold") != f)
-                        val = train.filter(F.col("_fold") == f)
-                        gbt = GBTRegressor(maxIter=max_trees, stepSize=rate, maxDepth=depth,
-                                           minInstancesPerNode=max(1, ms // 2), subsamplingRate=sub, seed=zoo.SEED)
-                        model = gbt.fit(fit_rows)
-                        errs = model.evaluateEachIteration(val, "squared")
-                        var = val.agg(F.var_pop("label")).first()[0] or 0.0
-                        for t in trees:
-                            mse = errs[t - 1]
-                            per_trees[t].append(1 - mse / var if var > 0 else float("nan"))
-                    for t in trees:
-                        results.append((t, rate, depth, ms, sub, sum(per_trees[t]) / folds))
-    order = {r: i for i, r in enumerate(sorted(results, key=lambda r: (trees.index(r[0]), rates.index(r[1]),
-                                                                        depths.index(r[2]), min_splits.index(r[3]),
-                                                                        subsamples.index(r[4]))))}
-    best = max(results, key=lambda r: (r[5], -order[r]))
+    for ti, t in enumerate(trees):
+        for st in settings:
+            results.append((t, *st, sum(fold_r2[(st, f)][ti] for f in range(folds)) / folds))
+    # Grid order: trees, then rate, depth, minimum split and subsample, each in the listed order.
+    results.sort(key=lambda r: (trees.index(r[0]), rates.index(r[1]), depths.index(r[2]),
+                                min_splits.index(r[3]), subsamples.index(r[4])))
+    top = max(r[5] for r in results)
+    best = next(r for r in results if r[5] == top)
     if refit_path:
         GBTRegressor(maxIter=best[0], stepSize=best[1], maxDepth=best[2], minInstancesPerNode=max(1, best[3] // 2),
                      subsamplingRate=best[4], seed=zoo.SEED).fit(prep.train).write().overwrite().save(refit_path)
-    rows = [(t, r, d, m, s, v, (t, r, d, m, s, v) == best) for t, r, d, m, s, v in results]
+    rows = [(t, float(r), d, m, float(s), float(v), (t, r, d, m, s, v) == best) for t, r, d, m, s, v in results]
     return spark.createDataFrame(rows, "trees int, rate double, depth int, min_split int, subsample double, "
                                        "mean_r2 double, best boolean")
 
