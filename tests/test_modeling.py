@@ -29,7 +29,7 @@ def _planted(spark, n=600, seed=3):
 def test_random_fourier_features_approximate_rbf_kernel(spark):
     gamma, dim = 0.5, 800
     x, y = [0.2, -0.4, 1.0], [0.5, 0.1, 0.7]
-    df = spark.createDataFrame([(0, Vectors.dense(x)), (1, Vectors.dense(y))], "id int, features vector")
+    df = spark.createDataFrame([(0, Vectors.dense(x)), (1, Vectors.dense(y))], ["id", "features"])
     z = RandomFourierFeatures(inputCol="features", outputCol="z", numFeatures=3, dim=dim, gamma=gamma, seed=1) \
         .transform(df).orderBy("id").select(vector_to_array("z").alias("z")).collect()
     approx = float(np.dot(z[0]["z"], z[1]["z"]))
@@ -39,7 +39,7 @@ def test_random_fourier_features_approximate_rbf_kernel(spark):
 
 
 def test_random_relu_features_are_non_negative_and_persist(spark):
-    df = spark.createDataFrame([(Vectors.dense([1.0, -2.0]),)], "features vector")
+    df = spark.createDataFrame([(Vectors.dense([1.0, -2.0]),)], ["features"])
     t = RandomReLUFeatures(inputCol="features", outputCol="h", numFeatures=2, dim=16, gamma=1.0, seed=5)
     h = t.transform(df).select(vector_to_array("h").alias("h")).first()["h"]
     assert len(h) == 16 and min(h) >= 0.0
@@ -65,12 +65,18 @@ def test_samme_learns_planted_classes_and_reloads(spark):
 
 
 def test_adaboost_r2_beats_a_constant(spark):
-    df = _planted(spark).withColumn("label", F.col("y"))
-    model = boosting.fit_r2(df, ["x1", "x2"], rounds=30)
+    from pyspark.ml.feature import VectorAssembler
+    df = VectorAssembler(inputCols=["x1", "x2"], outputCol="features").transform(
+        _planted(spark).withColumn("label", F.col("y")))
+    model = boosting.fit_r2(df, "features", rounds=30)
     pred = model.transform(df)
     sse = pred.agg(F.sum((F.col("label") - F.col("prediction")) ** 2)).first()[0]
     sst = df.agg(F.var_pop("label") * F.count("label")).first()[0]
     assert 1 - sse / sst > 0.8
+    path = tempfile.mkdtemp(prefix="r2-") + "/m"
+    model.save(spark, path)
+    again = boosting.AdaBoostRegressorModel.load(spark, path).transform(df)
+    assert [r[0] for r in pred.select("prediction").collect()] == [r[0] for r in again.select("prediction").collect()]
 
 
 def test_samme_with_no_useful_split_still_predicts(spark):
