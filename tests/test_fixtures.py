@@ -32,6 +32,7 @@ CASES = [
     (FX.roc_auc, FX.ROC_AUC_SQL),
     (FX.regression_metrics, FX.REGRESSION_METRICS_SQL),
     (FX.ingest_fixtures, FX.INGEST_FIXTURES_SQL),
+    (FX.league_table, FX.LEAGUE_TABLE_SQL),
 ]
 
 

@@ -653,3 +653,53 @@ SELECT season_id, team_id, count(*) AS played, count(*) FILTER (WHERE gf > ga) A
        CAST(3 * count(*) FILTER (WHERE gf > ga) + count(*) FILTER (WHERE gf = ga) AS BIGINT) AS points
 FROM s GROUP BY season_id, team_id
 """
+
+
+def league_table(spark: SparkSession, data_dir: str, stage: str = "Regular Season") -> DataFrame:
+    """Season standings from finished current fixtures of one stage (the regular season by default).
+
+    Per league, season and team: played, won, drawn, lost, goals for and
+    against, goal difference and points (3 win, 1 draw); rank orders points,
+    goal difference and goals scored, descending, then team id. Both sides of
+    a fixture come from one generator over its row, and the ranking window
+    runs over team aggregates, never over fixture rows.
+    """
+    f = finished_fixtures(_fixtures(spark, data_dir)).filter(F.col("stage") == stage)
+    sides = f.select("league_id", "season_id", F.inline(F.array(
+        F.struct(F.col("home_team_id").alias("team_id"), F.col("home_team").alias("team_name"),
+                 F.col("home_score").alias("gf"), F.col("away_score").alias("ga"), F.col("fetched_at").alias("at")),
+        F.struct(F.col("away_team_id").alias("team_id"), F.col("away_team").alias("team_name"),
+                 F.col("away_score").alias("gf"), F.col("home_score").alias("ga"), F.col("fetched_at").alias("at")))))
+    won, drawn = F.col("gf") > F.col("ga"), F.col("gf") == F.col("ga")
+    t = sides.groupBy("league_id", "season_id", "team_id").agg(
+        F.max_by("team_name", F.struct("at", "team_name")).alias("team_name"),
+        F.count(F.lit(1)).alias("played"), F.count_if(won).alias("won"), F.count_if(drawn).alias("drawn"),
+        F.count_if(F.col("gf") < F.col("ga")).alias("lost"), F.sum("gf").alias("goals_for"),
+        F.sum("ga").alias("goals_against"))
+    t = t.withColumn("goal_difference", F.col("goals_for") - F.col("goals_against")) \
+        .withColumn("points", 3 * F.col("won") + F.col("drawn"))
+    w = Window.partitionBy("league_id", "season_id").orderBy(
+        F.col("points").desc(), F.col("goal_difference").desc(), F.col("goals_for").desc(), F.col("team_id"))
+    return t.withColumn("rank", F.row_number().over(w)).select(
+        "league_id", "season_id", "rank", "team_id", "team_name", "played", "won", "drawn", "lost", "goals_for",
+        "goals_against", "goal_difference", "points")
+
+
+LEAGUE_TABLE_SQL = f"""
+WITH f AS (SELECT * FROM {SQL_SIDES} WHERE status = 'FT' AND stage = 'Regular Season' AND h.id IS NOT NULL
+           AND a.id IS NOT NULL AND h.goals IS NOT NULL AND a.goals IS NOT NULL),
+s AS (SELECT league_id, season_id, h.id AS team_id, h.name AS team_name, h.goals AS gf, a.goals AS ga, fetched_at AS ts FROM f
+      UNION ALL
+      SELECT league_id, season_id, a.id, a.name, a.goals, h.goals, fetched_at FROM f),
+t AS (SELECT league_id, season_id, team_id, arg_max(team_name, row(ts, team_name)) AS team_name, count(*) AS played,
+             count(*) FILTER (WHERE gf > ga) AS won, count(*) FILTER (WHERE gf = ga) AS drawn,
+             count(*) FILTER (WHERE gf < ga) AS lost, CAST(sum(gf) AS BIGINT) AS goals_for,
+             CAST(sum(ga) AS BIGINT) AS goals_against
+      FROM s GROUP BY league_id, season_id, team_id)
+SELECT league_id, season_id,
+       CAST(row_number() OVER (PARTITION BY league_id, season_id
+            ORDER BY 3 * won + drawn DESC, goals_for - goals_against DESC, goals_for DESC, team_id) AS INTEGER) AS rank,
+       team_id, team_name, played, won, drawn, lost, goals_for, goals_against,
+       goals_for - goals_against AS goal_difference, CAST(3 * won + drawn AS BIGINT) AS points
+FROM t
+"""
