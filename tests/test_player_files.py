@@ -96,8 +96,7 @@ def test_conform_raises_on_missing_key(spark):
 
 
 def test_squad_features_match_sql(spark, sf001):
-    from touchline.sources.tables import read_table
-    assert_same_rows(PP.squad_features_of(read_table(spark, sf001, "player_seasons")), sf001, PP.SQUAD_FEATURES_SQL)
+    assert_same_rows(PP.squad_features(spark, sf001), sf001, PP.SQUAD_FEATURES_SQL)
 
 
 def test_build_squad_features_from_files(spark, files):

@@ -3,7 +3,7 @@
 Strength of a team on a date weighs its season-to-date goals average (1.0),
 goals conceded average (-0.8) and win percentage (1.2), summed over the
 locations all, home and away. Normalisation uses the global minimum and
-maximum, obtained as scalar subqueries so no cross join or global window is
+maximum, obtained as one scalar subquery so no cross join or global window is
 needed.
 """
 
@@ -27,7 +27,13 @@ def team_strength(stats: DataFrame, weights: dict[str, float] = STRENGTH_WEIGHTS
 
 
 def minmax_normalize(df: DataFrame, col: str, out: str) -> DataFrame:
-    """(x - min) / (max - min) over the whole frame; 0.5 when min equals max."""
-    bounds = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"))
-    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
-    return df.withColumn(out, F.when(hi == lo, F.lit(0.5)).otherwise((F.col(col) - lo) / (hi - lo)))
+    """(x - min) / (max - min) over the whole frame; 0.5 when min equals max.
+
+    Minimum and maximum come from one aggregate, read as a single scalar
+    subquery holding both; it is bound once as a column, so the input is
+    aggregated once however often the bounds are used.
+    """
+    bounds = df.agg(F.struct(F.min(col).alias("lo"), F.max(col).alias("hi"))).scalar()
+    lo, hi = F.col("_bounds.lo"), F.col("_bounds.hi")
+    return df.withColumn("_bounds", bounds) \
+        .withColumn(out, F.when(hi == lo, F.lit(0.5)).otherwise((F.col(col) - lo) / (hi - lo))).drop("_bounds")

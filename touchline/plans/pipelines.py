@@ -123,6 +123,11 @@ FROM p LEFT JOIN n ON p.team_id = n.team_id AND p.season_name = n.season_name
 SQUAD_FEATURES_SQL = _squad_features_sql()
 
 
+def squad_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The squad feature table computed from the landed player-season table."""
+    return squad_features_of(read_table(spark, data_dir, "player_seasons"))
+
+
 def build_squad_features(spark: SparkSession, player_paths: list[str], out_dir: str | None = None,
                          fmt: str = "csv") -> DataFrame:
     """Read drifted player files aligned by name, write the squad feature table (overwriting), read it back."""
