@@ -264,7 +264,7 @@ def score_fixtures(spark: SparkSession, data_dir: str, model_dir: str | None = N
     out = scored.select("fixture_id", "home_team", "away_team", F.when(ok, pred).alias("prediction"),
                         F.when(ok, probs).alias("probabilities"), "error")
     path = output_path(spark, out_dir, "fixture_predictions")
-    out.coalesce(1).write.mode("overwrite").json(path)
+    out.write.mode("overwrite").json(path)
     return spark.read.schema(out.schema).json(path)
 
 

@@ -9,6 +9,7 @@ the contract, the scan reads the columns a plan references.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 L, S, D, B = T.LongType(), T.StringType(), T.DoubleType(), T.BooleanType()
@@ -108,3 +109,25 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.data_dir, name)
         raise AttributeError(name)
+
+
+def read_json_table(spark: SparkSession, path: str, name: str, multiline: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Read landed JSON documents of table ``name`` with its declared schema.
+
+    Returns (rows, rejected). A document that does not parse, or whose values
+    do not fit the declared types, lands in ``rejected`` with its raw text in
+    ``_corrupt_record`` and its file in ``source_file``, instead of failing
+    the job; ``rows`` holds the rest, also tagged with ``source_file``.
+    ``multiline`` reads one pretty-printed document per file, as API
+    responses are saved; otherwise one document per line.
+    """
+    schema = T.StructType(SCHEMAS[name].fields + [T.StructField("_corrupt_record", T.StringType(), True)])
+    raw = spark.read.schema(schema).options(mode="PERMISSIVE", columnNameOfCorruptRecord="_corrupt_record",
+                                            multiLine=multiline).json(path)
+    raw = raw.withColumn("source_file", F.col("_metadata.file_path"))
+    rows = raw.filter(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
+    # Spark refuses scans that read nothing but the corrupt-record column, so the
+    # rejected rows keep the table's first column too (null when it did not parse).
+    key = SCHEMAS[name].fieldNames()[0]
+    rejected = raw.filter(F.col("_corrupt_record").isNotNull()).select("source_file", key, "_corrupt_record")
+    return rows, rejected
