@@ -19,9 +19,14 @@ def match_number(col: str = "match_id") -> Column:
 
 
 def series_order() -> list[Column]:
-    """Row order within a statistic series: date, match number, then value (nulls first)."""
+    """Row order within a statistic series: date, match number, value, then the remaining columns.
+
+    Nulls sort first. Once identical rows are removed the order is total, so
+    the trailing frames do not depend on how rows arrive.
+    """
     return [F.col("match_date").asc(), match_number().asc_nulls_first(), F.col("match_id").asc(),
-            F.col("value").asc_nulls_first()]
+            F.col("value").asc_nulls_first(), F.col("is_home").asc_nulls_first(),
+            F.col("season_name").asc_nulls_first(), F.col("team_name").asc_nulls_first()]
 
 
 def trailing_mean(value: str, n: int, keys: list[str] = SERIES_KEYS,

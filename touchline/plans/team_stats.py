@@ -84,7 +84,8 @@ def _rolling_sql(n: int, out: str, types: list[str] | None) -> str:
     return f"""
 SELECT match_id, team_id, match_date, statistic_type, statistic_location, value,
        avg(value) OVER (PARTITION BY team_id, statistic_type, statistic_location
-                        ORDER BY match_date, TRY_CAST(match_id AS BIGINT) NULLS FIRST, match_id, value NULLS FIRST
+                        ORDER BY match_date, TRY_CAST(match_id AS BIGINT) NULLS FIRST, match_id, value NULLS FIRST,
+                                 is_home NULLS FIRST, season_name NULLS FIRST, team_name NULLS FIRST
                         ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW) AS {out}
 FROM {SQL_DISTINCT} WHERE {where}"""
 
@@ -266,7 +267,8 @@ WITH d AS (SELECT DISTINCT * FROM team_match_stats WHERE statistic_type IN
            ('Goals_average', 'Goals Conceded_average', 'Team Wins_percentage', 'Cleansheets_percentage', 'Failed To Score_percentage')),
 f AS (SELECT *, CASE WHEN match_date IS NOT NULL AND statistic_type IN ('Goals_average', 'Goals Conceded_average', 'Team Wins_percentage')
         THEN avg(value) OVER (PARTITION BY team_id, statistic_type, statistic_location, match_date IS NULL
-             ORDER BY match_date, TRY_CAST(match_id AS BIGINT) NULLS FIRST, match_id, value NULLS FIRST
+             ORDER BY match_date, TRY_CAST(match_id AS BIGINT) NULLS FIRST, match_id, value NULLS FIRST,
+                                 is_home NULLS FIRST, season_name NULLS FIRST, team_name NULLS FIRST
              ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) END AS form_value FROM d)
 SELECT team_id, match_id, match_date, season_name, is_home,
 """ + ",\n".join(f"  avg(value) FILTER (WHERE statistic_type = '{s}') AS value_{c}" for s, c in MODEL_STATISTICS.items()) + ",\n" + \
