@@ -15,7 +15,7 @@ from touchline.functions import calendar as cal
 from touchline.functions.text import season_key
 from touchline.operators import squads
 from touchline.operators.asof import nearest_asof
-from touchline.operators.strength import minmax_normalize, team_strength
+from touchline.operators.strength import STRENGTH_WEIGHTS, minmax_normalize, team_strength
 from touchline.operators.windows import SERIES_KEYS, clustered_distinct, with_trailing_mean
 from touchline.plans.fixtures import match_outcome_of, opponents_of
 from touchline.plans.team_stats import FORM_STATISTICS
@@ -43,16 +43,21 @@ def engineered_dataset_of(stats: DataFrame, fixtures: DataFrame, players: DataFr
 
     Identical statistics rows count once. The long table is shuffled once by
     series for the form window; every other family is an aggregate at the
-    (team, date) or (match, team) grain joined back, so no join fans out.
+    (team, date) or (match, team) grain, computed from its own pruned scan and
+    joined back, so no join fans out.
     """
     d = clustered_distinct(stats, SERIES_KEYS)
     d = with_trailing_mean(d, "value", form_n, "_form")
     d = d.withColumn("form_value", F.when(F.col("statistic_type").isin(*FORM_STATISTICS), F.col("_form"))).drop("_form")
 
-    strength = minmax_normalize(team_strength(d), "strength", "strength_norm")
+    # Strength and match probes are aggregates of their own narrow scans (the
+    # strength filter reaches the Parquet reader), not of the windowed table,
+    # so the fact table's window runs once.
+    strength = minmax_normalize(team_strength(stats.filter(F.col("statistic_type").isin(*STRENGTH_WEIGHTS)).distinct()),
+                                "strength", "strength_norm")
     d = d.join(strength, ["team_id", "match_date"], "left")
 
-    probes = opponents_of(d.select("match_id", "team_id", "is_home", "match_date").distinct(), fixtures)
+    probes = opponents_of(stats.select("match_id", "team_id", "is_home", "match_date").distinct(), fixtures)
     opp = nearest_asof(probes, strength.select(F.col("team_id").alias("opponent_id"), "match_date", "strength_norm"),
                        "opponent_id", "match_date", "strength_norm", "opponent_strength")
     d = d.join(opp, ["match_id", "team_id", "is_home", "match_date"], "left")
