@@ -235,10 +235,13 @@ GROUP BY lab.label
 """
 
 
-def fixture_team_stats_of(fixtures: DataFrame) -> DataFrame:
-    """One row per statistics entry of each current fixture, with the team's name and side."""
+def fixture_team_stats_of(fixtures: DataFrame, current: bool = False) -> DataFrame:
+    """One row per statistics entry of each current fixture, with the team's name and side.
+
+    ``current`` says the input already holds one current fetch per fixture.
+    """
     from touchline.functions.json_values import number_or_total
-    cur = current_fixtures(fixtures)
+    cur = fixtures if current else current_fixtures(fixtures)
     ex = cur.select("fixture_id", "participants", F.explode("statistics").alias("s"))
     part = F.try_element_at(F.filter("participants", lambda p: p["id"] == F.col("s.participant_id")), F.lit(1))
     return ex.select("fixture_id", F.col("s.participant_id").alias("team_id"), part["name"].alias("team_name"),
@@ -266,9 +269,9 @@ FROM p
 """
 
 
-def fixture_lineups_of(fixtures: DataFrame) -> DataFrame:
+def fixture_lineups_of(fixtures: DataFrame, current: bool = False) -> DataFrame:
     """Appearance row plus one row per detail for every lineup entry of current fixtures."""
-    cur = current_fixtures(fixtures)
+    cur = fixtures if current else current_fixtures(fixtures)
     ex = cur.select("fixture_id", "season_id", F.explode("lineups").alias("l"))
     stats = F.concat(
         F.array(F.struct(F.lit("appearance").alias("statistic_type"), F.lit(1.0).alias("value"))),
@@ -589,9 +592,9 @@ MATCH_COLUMNS = ["fixture_id", "league_id", "season_id", "kickoff", "status", "s
                  "fetched_at"]
 
 
-def match_rows(fixtures: DataFrame) -> DataFrame:
+def match_rows(fixtures: DataFrame, current: bool = False) -> DataFrame:
     """One typed match row per fixture_id from its current fetch."""
-    m = fixture_sides(fixtures)
+    m = fixture_sides(fixtures, current)
     ref = referee_of()
     outcome = (F.when((F.col("status") != "FT") | F.col("home_score").isNull() | F.col("away_score").isNull(), F.lit(None))
                .when(F.col("home_score") > F.col("away_score"), "home")
@@ -611,18 +614,23 @@ def ingest_fixtures(spark: SparkSession, data_dir: str, out_dir: str | None = No
     leaves the same tables.
     """
     from touchline.session import output_path
-    from touchline.sources.writers import VersionedTable, upsert_latest, write_table
+    from touchline.sources.writers import VersionedTable, read_back, upsert_latest, write_table
 
     raw = _fixtures(spark, data_dir)
     root = output_path(spark, out_dir, "fixtures_landed")
     write_table(raw.filter(cal.parse_kickoff("starting_at").isNull()), f"{root}/quarantine", ["season_id"])
+    # The current fetch per fixture is landed once (one shuffle of the raw
+    # fetches); the match, team and lineup tables are projections of it, and
+    # each re-read prunes the nested columns it does not need.
+    current = current_fixtures(raw)
+    write_table(current, f"{root}/current", ["season_id"])
+    cur = read_back(spark, f"{root}/current", current.schema)
     matches = VersionedTable(spark, f"{root}/matches", ["season_id"])
-    upsert_latest(matches, match_rows(raw), ["fixture_id"],
+    upsert_latest(matches, match_rows(cur, current=True), ["fixture_id"],
                   [F.col("fetched_at").desc_nulls_last(), F.col("status").desc_nulls_last()])
-    seasons = current_fixtures(raw).select("fixture_id", "season_id")
-    team_stats = fixture_team_stats_of(raw).join(seasons, "fixture_id")
+    team_stats = fixture_team_stats_of(cur, current=True).join(cur.select("fixture_id", "season_id"), "fixture_id")
     write_table(team_stats, f"{root}/team_stats", ["season_id"])
-    write_table(fixture_lineups_of(raw), f"{root}/lineups", ["season_id"])
+    write_table(fixture_lineups_of(cur, current=True), f"{root}/lineups", ["season_id"])
     return matches.read().select(*MATCH_COLUMNS)
 
 

@@ -22,6 +22,7 @@ from touchline.plans.team_stats import FORM_STATISTICS
 from touchline.session import output_path
 from touchline.sources.player_files import read_player_files
 from touchline.sources.tables import read_table
+from touchline.sources.writers import read_back
 
 SQUAD_COLUMNS = ["player_count", "experience", "key_players", "key_player_ratio", "avg_efficiency",
                  "weighted_contributions", "total_contributions"]
@@ -86,7 +87,7 @@ def build_engineered_dataset(spark: SparkSession, data_dir: str, out_dir: str |
     out = engineered_dataset_of(stats, read_table(spark, data_dir, "fixtures"), players)
     path = output_path(spark, out_dir, "engineered")
     out.write.mode("overwrite").partitionBy("season_name").parquet(path)
-    return spark.read.parquet(path)
+    return read_back(spark, path, out.schema)
 
 
 def squad_features_of(players: DataFrame) -> DataFrame:

@@ -49,9 +49,9 @@ def played_score(side: Column, status: Column) -> Column:
     return F.when(~status.isin(*NOT_PLAYED), side["goals"])
 
 
-def fixture_sides(fixtures: DataFrame) -> DataFrame:
-    """Current fixtures with flat home/away ids, names and scores."""
-    cur = with_sides(current_fixtures(fixtures))
+def fixture_sides(fixtures: DataFrame, current: bool = False) -> DataFrame:
+    """Current fixtures with flat home/away ids, names and scores (``current``: input is already current)."""
+    cur = with_sides(fixtures if current else current_fixtures(fixtures))
     return cur.select(
         "*",
         F.col("_home.id").alias("home_team_id"), F.col("_home.name").alias("home_team"),

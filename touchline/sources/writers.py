@@ -10,15 +10,26 @@ take the pointer with the highest version number. Old versions are kept.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from touchline.sources.fixtures import latest_per_key
 
 
+def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a table written from a frame of ``schema``, with its columns in order and their own types.
+
+    Partition discovery would otherwise narrow partition columns (a BIGINT
+    season id comes back as INT) and move them last.
+    """
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
     """Overwrite ``path`` with ``df``; partitioned tables replace only the partitions written."""
     writer = df.write.mode("overwrite").format(fmt)
@@ -41,18 +52,26 @@ class VersionedTable:
     def _pointer_dir(self) -> str:
         return f"{self.root}/_pointers"
 
-    def head(self) -> tuple[int, int, str] | None:
-        """(version, batch_id, path) of the current version, or None when empty."""
+    def _head_row(self):
         try:
-            ptr = self.spark.read.schema("version long, batch_id long, path string").json(self._pointer_dir)
-            row = ptr.orderBy(F.col("version").desc()).first()
+            ptr = self.spark.read.schema("version long, batch_id long, path string, schema string") \
+                .json(self._pointer_dir)
+            return ptr.orderBy(F.col("version").desc()).first()
         except AnalysisException:
             return None
+
+    def head(self) -> tuple[int, int, str] | None:
+        """(version, batch_id, path) of the current version, or None when empty."""
+        row = self._head_row()
         return (row["version"], row["batch_id"], row["path"]) if row else None
 
     def read(self) -> DataFrame | None:
-        h = self.head()
-        return self.spark.read.parquet(h[2]) if h else None
+        row = self._head_row()
+        if not row:
+            return None
+        if row["schema"]:
+            return read_back(self.spark, row["path"], T.StructType.fromJson(json.loads(row["schema"])))
+        return self.spark.read.parquet(row["path"])
 
     def commit(self, df: DataFrame, batch_id: int = -1) -> str:
         """Write ``df`` as the next version, then publish it."""
@@ -60,7 +79,8 @@ class VersionedTable:
         version = (h[0] + 1) if h else 1
         path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:8]}"
         write_table(df, path, self.partition_by)
-        pointer = self.spark.createDataFrame([(version, batch_id, path)], "version long, batch_id long, path string")
+        pointer = self.spark.createDataFrame([(version, batch_id, path, df.schema.json())],
+                                             "version long, batch_id long, path string, schema string")
         pointer.coalesce(1).write.mode("append").json(self._pointer_dir)
         return path
 
