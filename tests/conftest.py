@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and a DuckDB reference runner."""
+"""Shared fixtures: one local Spark session and a DuckDB runner for the SQL checks."""
 
 from __future__ import annotations
 

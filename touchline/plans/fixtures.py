@@ -18,7 +18,7 @@ from touchline.operators.strength import minmax_normalize, team_strength as stre
 from touchline.sources.fixtures import current_fixtures, finished_fixtures, fixture_sides, with_sides
 from touchline.sources.tables import read_table
 
-# DuckDB reference fragments: the current fetch per fixture and its sides.
+# DuckDB statement fragments shared by the SQL checks: the current fetch per fixture and its sides.
 SQL_CURRENT = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fixture_id
     ORDER BY fetched_at DESC NULLS LAST, status DESC NULLS LAST) AS _rn FROM fixtures) WHERE _rn = 1)"""
 SQL_HOME = "list_filter(participants, lambda p: p.location = 'home')[1]"
