@@ -170,3 +170,22 @@ def test_feature_groups_by_substring(spark, sf0001):
     assert ("performance", "value_goals") in rows and ("strength", "form_value_goals") in rows
     assert ("context", "home_flag") in rows and ("player", "player_count") in rows
     assert not any(f == "team_id" for _, f in rows)
+
+
+def test_knockout_forecast_agrees_with_played_ties(spark, sf0001):
+    from touchline.plans import fixtures as FX
+    out = M.knockout_forecast(spark, sf0001).cache()
+    assert out.count() == out.select("tie_id").distinct().count()
+    played = FX.two_leg_winners(spark, sf0001)
+    done = out.filter(F.col("legs_forecast") == 0)
+    # Ties whose every leg is played must match the two-leg rule on played legs.
+    all_played = done.join(played.select("tie_id", F.col("legs").alias("n")), "tie_id") \
+        .filter(F.col("n") == F.col("legs_played"))
+    cols = ["tie_id", "first_team", "second_team", "first_points", "second_points", "winner"]
+    a = {tuple(r) for r in all_played.select(*cols).collect()}
+    b = {tuple(r) for r in played.join(all_played.select("tie_id"), "tie_id").select(*cols).collect()}
+    assert a == b
+    for r in out.collect():
+        n = r["legs_played"] + r["legs_forecast"]
+        assert 2 * n <= r["first_points"] + r["second_points"] <= 3 * n
+        assert r["winner"] in (r["first_team"], r["second_team"])

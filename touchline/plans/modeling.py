@@ -27,8 +27,12 @@ _RUNS: dict = {}
 
 
 def _run(spark: SparkSession, data_dir: str, problem: str):
+    """Fitted run (prepared rows, models, metrics) for this session, data folder and problem."""
     key = (id(spark), data_dir, problem)
-    if key not in _RUNS:
+    cached = _RUNS.get(key)
+    if cached is not None and (cached[0] is not spark or spark.sparkContext._jsc is None):
+        cached = None
+    if cached is None:
         if problem == "regression":
             rows, feats = ds.regression_rows(spark, data_dir), ds.REGRESSION_FEATURES
             prep = zoo.prepare(rows, feats)
@@ -40,8 +44,9 @@ def _run(spark: SparkSession, data_dir: str, problem: str):
             models = zoo.fit_all(prep, zoo.classifiers(len(feats), prep.imputed))
             scores = zoo.classification_scores(models, prep.test)
         scores = scores.toPandas()  # one row per model: a handful of numbers
-        _RUNS[key] = (prep, models, scores)
-    return _RUNS[key]
+        cached = (spark, prep, models, scores)
+        _RUNS[key] = cached
+    return cached[1:]
 
 
 def _scores_frame(spark: SparkSession, scores) -> DataFrame:
@@ -328,3 +333,57 @@ def adaboost_classifier(spark: SparkSession, data_dir: str, rounds: int = 100) -
     majority = prep.train.groupBy("label").count().orderBy(F.desc("count"), "label").first()["label"]
     base = prep.test.agg(F.avg((F.col("label") == majority).cast("double"))).scalar()
     return scores.withColumn("stumps", F.lit(len(model.stumps))).withColumn("majority_accuracy", base)
+
+
+# ---- knockout ties: played legs plus forecast legs --------------------------------------------
+
+PREDICTED_HOME_POINTS = {"Win": 3, "Draw": 1, "Loss": 0}
+
+
+def knockout_forecast(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Decide every knockout tie from its played legs and the outcome model's forecast of its open legs.
+
+    Played legs (status FT, both scores known) give 3 points to the winner and
+    1 each for a draw. An upcoming leg (status NS) is scored for its home side
+    by the outcome model and its predicted result counts the same way; a leg
+    the model cannot score (unknown team), or one that is neither played nor
+    upcoming, counts nothing. first_team is the home side of the earliest leg
+    (smallest leg number, then fixture id); the side with more points wins and
+    level ties go to first_team. Ties whose legs are all played need no model.
+    """
+    from touchline.plans.fixtures import _fixtures
+    from touchline.sources.fixtures import fixture_sides
+    legs = fixture_sides(_fixtures(spark, data_dir)).filter(F.col("tie_id").isNotNull())
+    played = (F.col("status") == "FT") & F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
+    legs = legs.withColumn("_played", played)
+    open_ties = legs.filter(F.col("status") == "NS").select("tie_id").distinct()
+    if open_ties.limit(1).count():
+        preds = score_fixtures(spark, data_dir, model_dir).select("fixture_id", F.col("prediction").alias("_pred"))
+        legs = legs.join(preds, "fixture_id", "left")
+    else:
+        legs = legs.withColumn("_pred", F.lit(None).cast("string"))
+    table = F.create_map(*[x for k, v in PREDICTED_HOME_POINTS.items() for x in (F.lit(k), F.lit(v))])
+    hp = F.when(F.col("_played"), F.when(F.col("home_score") > F.col("away_score"), 3)
+                .when(F.col("home_score") == F.col("away_score"), 1).otherwise(0)) \
+        .when(F.col("status") == "NS", table[F.col("_pred")])
+    ap = F.when(hp.isNotNull(), F.when(hp == 1, 1).when(hp == 3, 0).otherwise(3))
+    forecast = ~F.col("_played") & hp.isNotNull()
+    per_tie = legs.groupBy("tie_id").agg(
+        F.min(F.struct(F.coalesce(F.col("leg"), F.lit(2 ** 62)).alias("leg"), "fixture_id", "home_team_id",
+                       "away_team_id")).alias("_f"),
+        F.count_if(F.col("_played")).alias("legs_played"),
+        F.count_if(forecast).alias("legs_forecast"))
+    points = legs.select("tie_id", F.inline(F.array(F.struct(F.col("home_team_id").alias("team"), hp.alias("pts")),
+                                                    F.struct(F.col("away_team_id").alias("team"), ap.alias("pts"))))) \
+        .groupBy("tie_id", "team").agg(F.sum("pts").cast("bigint").alias("pts"))
+    out = per_tie.select("tie_id", F.col("_f.home_team_id").alias("first_team"),
+                         F.col("_f.away_team_id").alias("second_team"), "legs_played", "legs_forecast")
+    p1 = points.select("tie_id", F.col("team").alias("first_team"), F.col("pts").alias("first_points"))
+    p2 = points.select("tie_id", F.col("team").alias("second_team"), F.col("pts").alias("second_points"))
+    out = out.join(p1, ["tie_id", "first_team"], "left").join(p2, ["tie_id", "second_team"], "left")
+    out = out.select("tie_id", "first_team", "second_team",
+                     F.coalesce("first_points", F.lit(0).cast("bigint")).alias("first_points"),
+                     F.coalesce("second_points", F.lit(0).cast("bigint")).alias("second_points"),
+                     "legs_played", "legs_forecast")
+    return out.withColumn("winner", F.when(F.col("second_points") > F.col("first_points"), F.col("second_team"))
+                          .otherwise(F.col("first_team")))
