@@ -76,6 +76,37 @@ def test_nearest_asof_ties_and_directions(spark):
     assert back["2023-12-01 00:00:00"] is None and back["2024-01-03 00:00:00"] == 10.0
 
 
+def test_nearest_asof_matches_brute_force_across_buckets(spark):
+    import datetime as dt
+    import random
+    rng = random.Random(11)
+    base = dt.datetime(2023, 1, 1)
+    # Made-up observations on whole days over about two years; probes on half days, so ties at equal distance occur.
+    obs = {(k, base + dt.timedelta(days=d)): float(rng.randint(0, 99))
+           for k in range(4) for d in rng.sample(range(700), 12 if k else 40)}
+    probes = [(k, base + dt.timedelta(days=rng.randint(-30, 730), hours=rng.choice([0, 12]))) for k in range(5)
+              for _ in range(60)]
+    o = spark.createDataFrame([(k, t, v) for (k, t), v in obs.items()], "k bigint, t timestamp_ntz, v double")
+    p = spark.createDataFrame(probes, "k bigint, t timestamp_ntz")
+
+    def brute(k, t, direction):
+        cands = [(ot, v) for (ok, ot), v in obs.items() if ok == k]
+        back = max((c for c in cands if c[0] <= t), default=None)
+        fwd = min((c for c in cands if c[0] >= t), default=None)
+        if direction == "backward":
+            return back[1] if back else None
+        if direction == "forward":
+            return fwd[1] if fwd else None
+        if back is None or fwd is None:
+            return (back or fwd or (None, None))[1]
+        return back[1] if t - back[0] <= fwd[0] - t else fwd[1]
+
+    for direction in ("nearest", "backward", "forward"):
+        got = sorted((r["k"], r["t"], r["out"]) for r in nearest_asof(p, o, "k", "t", "v", "out", direction).collect())
+        want = sorted((k, t, brute(k, t, direction)) for k, t in probes)
+        assert got == want, direction
+
+
 def test_auc_matches_pairwise_count(spark):
     rows = [(0.1, False), (0.4, True), (0.35, False), (0.8, True), (0.4, False), (0.9, True), (0.2, True)]
     df = spark.createDataFrame(rows, "score double, positive boolean")
