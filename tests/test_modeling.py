@@ -189,3 +189,36 @@ def test_knockout_forecast_agrees_with_played_ties(spark, sf0001):
         n = r["legs_played"] + r["legs_forecast"]
         assert 2 * n <= r["first_points"] + r["second_points"] <= 3 * n
         assert r["winner"] in (r["first_team"], r["second_team"])
+
+
+def test_outcome_classifiers_report_every_model(spark, sf0001):
+    rows = M.outcome_classifiers(spark, sf0001).collect()
+    assert [r["model"] for r in rows] == ["logistic", "kernel", "tree", "forest", "gbt", "adaboost", "mlp"]
+    for r in rows:
+        assert all(0.0 <= r[c] <= 1.0 for c in ("accuracy", "precision", "recall", "f1", "roc_auc"))
+        # Support-weighted recall is accuracy.
+        assert r["recall"] == pytest.approx(r["accuracy"])
+
+
+def test_adaboost_classifier_reports_its_baseline(spark, sf0001):
+    r = M.adaboost_classifier(spark, sf0001, rounds=10).first()
+    assert 1 <= r["stumps"] <= 10
+    assert 0.0 <= r["majority_accuracy"] <= 1.0 and 0.0 <= r["accuracy"] <= 1.0
+
+
+def test_group_ablation_scores_each_scenario(spark, sf0001):
+    rows = {r["scenario"]: r for r in M.group_ablation(spark, sf0001).collect()}
+    assert set(rows) == {"baseline", *M.ABLATION_SCENARIOS}
+    assert rows["baseline"]["r2_drop"] == 0.0
+    for r in rows.values():
+        assert r["r2_drop"] == pytest.approx(rows["baseline"]["r2"] - r["r2"])
+
+
+def test_fixture_features_one_row_per_upcoming_fixture(spark, sf0001):
+    from touchline.sources.fixtures import current_fixtures
+    from touchline.sources.tables import read_table
+    ff = M.fixture_features(spark, sf0001)
+    upcoming = current_fixtures(read_table(spark, sf0001, "fixtures")).filter(F.col("status") == "NS")
+    assert ff.count() == ff.select("fixture_id").distinct().count() == upcoming.count()
+    known = ff.filter(F.col("error").isNull())
+    assert known.filter(F.col("home_value_goals").isNull() & F.col("home_form_value_goals").isNull()).count() == 0

@@ -57,3 +57,13 @@ def test_outcome_matches_match_outcome(spark, sf001, engineered):
     j = got.join(o, ["match_id", "team_id"], "left")
     assert j.filter(~F.col("match_outcome").eqNullSafe(F.col("o"))).count() == 0
     assert got.filter(F.col("match_outcome").isNotNull()).count() > 0
+
+
+def test_exploration_report_counts_what_it_wrote(spark, sf0001):
+    import tempfile
+    out = PP.exploration_report(spark, sf0001, tempfile.mkdtemp(prefix="explore-"))
+    rows = {r["table"]: r for r in out.collect()}
+    assert rows["null_counts"]["rows"] == TS.null_counts(spark, sf0001).count()
+    assert rows["season_features"]["rows"] == TS.season_features(spark, sf0001).count()
+    for r in rows.values():
+        assert spark.read.parquet(r["path"]).count() == r["rows"]
