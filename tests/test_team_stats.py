@@ -45,6 +45,38 @@ def test_strength_golden(spark):
     assert abs(out["strength"] - 168.746) < 1e-9
 
 
+def test_strength_compat_golden(spark):
+    rows = []
+    for loc, g, c, w in [("all", 1.15, 1.13, 40.0), ("home", 1.4, 1.1, 50.0), ("away", 0.9, 1.15, 50.0)]:
+        rows += [("1", 7, loc, "Goals_average", g), ("1", 7, loc, "Goals Conceded_average", c),
+                 ("1", 7, loc, "Team Wins_percentage", w)]
+    df = spark.createDataFrame(rows, "match_id string, team_id bigint, statistic_location string, "
+                                     "statistic_type string, value double") \
+        .withColumn("match_date", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))
+    assert abs(strength_of(df, compat=True).first()["strength"] - 506.238) < 1e-9
+
+
+def test_form_compat_golden(spark):
+    from touchline.operators.windows import compat_order, with_trailing_mean
+    cells = [("Team Wins_percentage", [36.84, 71.43, 28.57]), ("Goals_average", [1.39, 1.58, 1.21]),
+             ("Goals Conceded_average", [1.47, 1.16, 1.79])]
+    rows = [(i * 3 + j, stype, loc, v) for i, (stype, vals) in enumerate(cells)
+            for j, (loc, v) in enumerate(zip(["all", "home", "away"], vals))]
+    df = spark.createDataFrame(rows, "seq bigint, statistic_type string, statistic_location string, value double") \
+        .withColumn("team_id", F.lit(7).cast("bigint")).withColumn("match_id", F.lit("1")) \
+        .withColumn("match_date", F.lit("2023-08-01 00:00:00").cast("timestamp_ntz")) \
+        .withColumn("is_home", F.col("statistic_location") == "home") \
+        .withColumn("season_name", F.lit("2023-2024")).withColumn("team_name", F.lit("Club"))
+    compat = with_trailing_mean(df, "value", 3, "f", ["team_id"], compat_order(df))
+    means = {r[0]: r[1] for r in compat.groupBy("statistic_type").agg(F.avg("f")).collect()}
+    assert abs(means["Team Wins_percentage"] - 45.529444) < 1e-6
+    assert abs(means["Goals_average"] - 15.234444) < 1e-6
+    assert abs(means["Goals Conceded_average"] - 1.391111) < 1e-6
+    # By default each series starts here, so every row's form is its own value.
+    own = with_trailing_mean(df, "value", 3, "f")
+    assert own.filter(F.abs(F.col("f") - F.col("value")) > 1e-12).count() == 0
+
+
 def test_approx_quartiles_within_rank_error(spark, sf001):
     got = {r["statistic_type"]: r for r in TS.approx_numeric_profile(spark, sf001).collect()}
     _, vals = run_sql(sf001, "SELECT statistic_type, list(value ORDER BY value) FROM team_match_stats "

@@ -17,13 +17,21 @@ STRENGTH_LOCATIONS = ["all", "home", "away"]
 
 
 def team_strength(stats: DataFrame, weights: dict[str, float] = STRENGTH_WEIGHTS,
-                  keys: tuple[str, ...] = ("team_id", "match_date")) -> DataFrame:
-    """Per (team, date) weighted strength; null values add nothing."""
+                  keys: tuple[str, ...] = ("team_id", "match_date"), compat: bool = False) -> DataFrame:
+    """Per (team, date) weighted strength; null values add nothing.
+
+    ``compat`` reproduces the older pipeline, whose join of form rows omitted
+    the location: every row of a (team, date, statistic) group was counted
+    once per row of that group, so with three locations the strength triples.
+    """
     rows = stats.filter(F.col("match_date").isNotNull() & F.col("statistic_type").isin(*weights))
     weight = F.coalesce(*[F.when(F.col("statistic_type") == k, F.lit(v)) for k, v in weights.items()])
     term = F.when(F.col("statistic_location").isin(*STRENGTH_LOCATIONS),
                   weight * F.coalesce(F.col("value"), F.lit(0.0))).otherwise(F.lit(0.0))
-    return rows.groupBy(*keys).agg(F.sum(term).alias("strength"))
+    if not compat:
+        return rows.groupBy(*keys).agg(F.sum(term).alias("strength"))
+    per_type = rows.groupBy(*keys, "statistic_type").agg((F.sum(term) * F.count(F.lit(1))).alias("_s"))
+    return per_type.groupBy(*keys).agg(F.sum("_s").alias("strength"))
 
 
 def minmax_normalize(df: DataFrame, col: str, out: str) -> DataFrame:

@@ -36,12 +36,20 @@ def trailing_mean(value: str, n: int, keys: list[str] = SERIES_KEYS,
     return F.avg(value).over(w)
 
 
+def compat_order(df: DataFrame) -> list[Column]:
+    """Row order of the team-only form window: date, then the landing order ``seq`` if present,
+    else the series order extended by statistic and location."""
+    if "seq" in df.columns:
+        return [F.col("match_date").asc(), F.col("seq").asc()]
+    return series_order() + [F.col("statistic_type").asc(), F.col("statistic_location").asc()]
+
+
 def with_trailing_mean(df: DataFrame, value: str, n: int, out: str,
-                       keys: list[str] = SERIES_KEYS) -> DataFrame:
+                       keys: list[str] = SERIES_KEYS, order: list[Column] | None = None) -> DataFrame:
     """Add ``out`` = trailing n-row mean; rows without a date get null and stay out of frames."""
     dated = F.col("match_date").isNotNull()
     keyed = df.withColumn("_dated", dated)
-    mean = trailing_mean(value, n, keys + ["_dated"])
+    mean = trailing_mean(value, n, keys + ["_dated"], order)
     return keyed.withColumn(out, F.when(F.col("_dated"), mean)).drop("_dated")
 
 

@@ -15,7 +15,8 @@ from touchline.functions import calendar as cal
 from touchline.operators import profile
 from touchline.operators.strength import STRENGTH_WEIGHTS, minmax_normalize, team_strength as strength_of
 from touchline.operators.topk import top_k_per_group
-from touchline.operators.windows import SERIES_KEYS, clustered_distinct, match_number, with_trailing_mean
+from touchline.operators.windows import (SERIES_KEYS, clustered_distinct, compat_order, match_number,
+                                          with_trailing_mean)
 from touchline.session import output_path
 from touchline.sources.tables import read_table
 
@@ -54,9 +55,12 @@ SELECT team_id, match_date, strength,
 FROM s, b"""
 
 
-def team_strength(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted strength per team and match date, with its min-max normalised form."""
-    s = strength_of(_distinct_stats(spark, data_dir))
+def team_strength(spark: SparkSession, data_dir: str, compat: bool = False) -> DataFrame:
+    """Weighted strength per team and match date, with its min-max normalised form.
+
+    ``compat`` reproduces the older pipeline's tripled strength (see the operator).
+    """
+    s = strength_of(_distinct_stats(spark, data_dir), compat=compat)
     return minmax_normalize(s, "strength", "strength_norm")
 
 
@@ -70,9 +74,17 @@ def _series(spark: SparkSession, data_dir: str, types: list[str] | None) -> Data
     return clustered_distinct(df.filter(F.col("match_date").isNotNull()), SERIES_KEYS)
 
 
-def team_form(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
-    """Trailing three-match mean of goals, conceded and win rate per team, statistic and location."""
-    d = with_trailing_mean(_series(spark, data_dir, FORM_STATISTICS), "value", n, "form_value")
+def team_form(spark: SparkSession, data_dir: str, n: int = 3, compat: bool = False) -> DataFrame:
+    """Trailing three-match mean of goals, conceded and win rate per team, statistic and location.
+
+    ``compat`` reproduces the older pipeline, whose window ran over all of a
+    team's rows (statistics and locations mixed) in date and landing order.
+    """
+    series = _series(spark, data_dir, FORM_STATISTICS)
+    if compat:
+        d = with_trailing_mean(series, "value", n, "form_value", ["team_id"], compat_order(series))
+    else:
+        d = with_trailing_mean(series, "value", n, "form_value")
     return d.select("match_id", "team_id", "match_date", "statistic_type", "statistic_location", "value",
                     "form_value")
 
