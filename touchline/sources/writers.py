@@ -31,7 +31,15 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
-    """Overwrite ``path`` with ``df``; partitioned tables replace only the partitions written."""
+    """Overwrite ``path`` with ``df``; partitioned tables replace only the partitions written.
+
+    A partitioned write is rebalanced on its partition columns first: adaptive
+    execution then cuts each partition value into tasks of the advisory size,
+    so a large season is split and small ones are merged, instead of every
+    task writing one small file per value.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True)
