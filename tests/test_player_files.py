@@ -109,3 +109,17 @@ def test_build_squad_features_from_files(spark, files):
     again = PP.build_squad_features(spark, files, out_dir)
     assert again.count() == 2
     assert again.filter(F.col("team_name").isNull()).count() == 0
+
+
+def test_category_files_take_season_and_category_from_the_path(spark):
+    root = tempfile.mkdtemp(prefix="categories-")
+    # Made-up category files, written with a byte-order mark as spreadsheet tools do.
+    for season, category, rows in [("2022-2023", "scoring", "7,Club A,goals,all,count,30\n"),
+                                   ("2023-2024", "defensive", "8,Club B,cleansheets,home,percentage,41.5\n")]:
+        folder = os.path.join(root, f"team_stats_{season}")
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, f"team_{category}_stats_{season}.csv"), "w", encoding="utf-8") as fh:
+            fh.write("\ufeffteam_id,team_name,statistic,location,metric,value\n" + rows)
+    df = pf.read_category_files(spark, os.path.join(root, "team_stats_*", "*.csv"))
+    got = {(r["team_id"], r["season_name"], r["category"], r["value"]) for r in df.collect()}
+    assert got == {("7", "2022-2023", "scoring", "30"), ("8", "2023-2024", "defensive", "41.5")}

@@ -129,3 +129,19 @@ def read_player_files(spark: SparkSession, paths: list[str], fmt: str = "csv",
     frames = [resolve_aliases(read_layout(spark, p, fmt), PLAYER_ALIASES, PLAYER_SUBSTRINGS) for p in paths]
     stacked = union_by_name(frames)
     return conform_schema(stacked, schema, PLAYER_MEASURES, PLAYER_DESCRIPTORS, PLAYER_KEYS, keep=["source_file"])
+
+
+# Season and category in a category file's path, e.g. ".../team_stats_2023-2024/team_scoring_stats_2023-2024.csv".
+CATEGORY_PATH = r"team_stats_([0-9]{4}-[0-9]{4})/team_([a-z]+)_stats_[0-9]{4}-[0-9]{4}\.csv$"
+
+
+def read_category_files(spark: SparkSession, path: str, pattern: str = CATEGORY_PATH) -> DataFrame:
+    """Season category statistics files (one layout), tagged with the season and category of their path.
+
+    ``path`` is a glob or folder of files sharing one header. The season and
+    the category (general, scoring, defensive, player) come from each file's
+    own path, so one scan reads every season and team.
+    """
+    df = read_layout(spark, path, "csv")
+    return df.withColumn("season_name", F.regexp_extract("source_file", pattern, 1)) \
+        .withColumn("category", F.regexp_extract("source_file", pattern, 2))
