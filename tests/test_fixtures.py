@@ -123,3 +123,16 @@ def test_ingest_fixtures_rerun_is_stable(spark, sf0001, tmp_path):
     again = sorted(tuple(r) for r in FX.ingest_fixtures(spark, sf0001, out).collect())
     assert first == again
     assert len(first) == len({r[0] for r in first})
+
+
+def test_filter_scope_pushes_ids_and_matches_names_loosely(spark, sf001):
+    from touchline.operators.scope import filter_scope
+    from touchline.sources.tables import read_table
+    df = spark.createDataFrame([(1, 10, "Club A "), (1, 11, "club a"), (2, 10, "Club B")],
+                               "league_id bigint, season_id bigint, team_name string")
+    assert filter_scope(df, league_id=1, team_name="CLUB A").count() == 2
+    assert filter_scope(df, league_id=1, season_id=10, team_name="club a").count() == 1
+    assert filter_scope(df).count() == 3
+    plan = filter_scope(read_table(spark, sf001, "fixtures"), league_id=1, season_id=2)._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "EqualTo(league_id,1)" in plan and "EqualTo(season_id,2)" in plan
