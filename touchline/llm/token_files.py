@@ -6,6 +6,7 @@ opens only the files and stripes whose indexes allow it, and separate readers ta
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -21,7 +22,8 @@ ORC_OPTIONS = {
     "orc.create.index": "true", "orc.row.index.stride": "2000", "orc.stripe.size": str(32 << 20),
     "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "compression": "zlib",
 }
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
+TAILS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # an apostrophe may begin an ending such as 's
 
 
 class WordEncoder:
@@ -59,7 +61,7 @@ class WordEncoder:
         known, plain, stems = self.known, [], set()
         for word in words:
             text = word.decode()
-            stem = text.rstrip(".,;:!?")
+            stem = text.rstrip(TAILS)
             if stem.isalpha():
                 plain.append((word, stem.encode(), text[len(stem):]))
                 stems.add(stem)
@@ -83,6 +85,12 @@ class WordEncoder:
         return [b"".join([known[w] for w in own]) for own in parts]
 
 
+@functools.lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs, so that words stay known from task to task."""
+    return WordEncoder(tokenizer_file)
+
+
 def id_lists(encoded: list[bytes]) -> pa.Array:
     """A list<int32> column from the ids' bytes."""
     offsets = np.concatenate(([0], np.cumsum([len(e) // 4 for e in encoded]))).astype(np.int32)
@@ -96,7 +104,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     ids stay next to each other; rows with a null id come first.
     """
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for piece in pieces(batch):
