@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from touchline.functions.flatten import flatten_json_text
 from touchline.plans import payloads as PL
+from touchline.sources.tables import TEAM_STAT_PAYLOADS
 
 from .conftest import assert_same_rows
 
@@ -56,3 +59,10 @@ def test_ingest_dimensions(spark, sf001):
 def test_category_stats_routes_all(spark, sf001):
     cats = {r[0] for r in PL.category_stats(spark, sf001).select("category").distinct().collect()}
     assert {"scoring", "defensive", "general"} <= cats
+
+
+def test_category_stats_keep_numbers_under_a_location(spark, tmp_path):
+    rows = [(1, 7, 9, datetime(2024, 1, 1), [(1, "Ball Possession %", "ball-possession", "overall", '{"all": 48.9, "home": 51.2}')])]
+    spark.createDataFrame(rows, TEAM_STAT_PAYLOADS).write.parquet(str(tmp_path / "team_stat_payloads.parquet"))
+    found = {(r["scope"], r["metric"], r["value"]) for r in PL.category_stats(spark, str(tmp_path)).collect()}
+    assert found == {("all", "value", 48.9), ("home", "value", 51.2)}

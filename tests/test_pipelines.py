@@ -67,3 +67,10 @@ def test_exploration_report_counts_what_it_wrote(spark, sf0001):
     assert rows["season_features"]["rows"] == TS.season_features(spark, sf0001).count()
     for r in rows.values():
         assert spark.read.parquet(r["path"]).count() == r["rows"]
+
+
+def test_undated_rows_keep_their_opponent(spark, sf0001):
+    stats, fixtures = read_table(spark, sf0001, "team_match_stats"), read_table(spark, sf0001, "fixtures")
+    undated = stats.withColumn("match_date", F.when(F.col("team_id") % 2 == 0, F.col("match_date")))
+    out = PP.engineered_dataset_of(undated, fixtures).filter("match_date is null")
+    assert out.filter("opponent_id is not null").count() > 0.9 * out.count() > 0

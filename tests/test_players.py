@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchline.operators import squads
+from touchline.operators.profile import correlation_matrix
 from touchline.plans import players as P
 
 from .conftest import assert_same_rows
@@ -79,3 +80,9 @@ def test_strip_accents_idempotent(spark, sf001):
     df = spark.createDataFrame([("José",), ("José",), (None,)], "n string")
     vals = [r[0] for r in df.select(strip_accents("n")).collect()]
     assert vals == ["Jose", "Jose", None]
+
+
+def test_correlation_with_a_constant_column_is_null(spark):
+    df = spark.createDataFrame([(1.0, 2.0, 5.0), (2.0, 4.0, 5.0), (3.0, 6.0, 5.0)], "a double, b double, c double")
+    found = {(r["col_a"], r["col_b"]): r["corr"] for r in correlation_matrix(df, ["a", "b", "c"]).collect()}
+    assert abs(found["a", "b"] - 1) < 1e-12 and found["a", "c"] is None and found["c", "c"] is None

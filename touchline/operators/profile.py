@@ -48,7 +48,7 @@ def null_counts(df: DataFrame) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered column pair over pairwise-complete rows.
 
-    One aggregate computes each unordered pair once (count, correlation and
+    One aggregate computes each unordered pair once (count, covariance and
     both sample deviations); the mirror half is produced by a projection.
     Null when fewer than two complete rows or either column is constant there.
     """
@@ -56,15 +56,14 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     for i, (a, b) in enumerate(combinations_with_replacement(columns, 2)):
         x, y = F.col(a).cast("double"), F.col(b).cast("double")
         both = x.isNotNull() & y.isNotNull()
-        aggs += [F.count_if(both).alias(f"n{i}"), F.corr(x, y).alias(f"c{i}"),
+        aggs += [F.count_if(both).alias(f"n{i}"), F.covar_samp(x, y).alias(f"c{i}"),
                  F.stddev_samp(F.when(both, x)).alias(f"sx{i}"),
                  F.stddev_samp(F.when(both, y)).alias(f"sy{i}")]
         pairs.append((i, a, b))
     wide = df.agg(*aggs)
     rows = []
     for i, a, b in pairs:
-        corr = F.when((F.col(f"n{i}") >= 2) & (F.col(f"sx{i}") > 0) & (F.col(f"sy{i}") > 0),
-                      F.col(f"c{i}"))
+        corr = F.try_divide(F.col(f"c{i}"), F.col(f"sx{i}") * F.col(f"sy{i}"))  # null for a constant column
         rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                              F.col(f"n{i}").alias("pairs"), corr.alias("corr")))
         if a != b:

@@ -100,7 +100,8 @@ def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     pred = models[name].transform(prep.test).select(F.col("label").alias("y"), F.col("prediction").alias("yhat"))
     r = F.col("y") - F.col("yhat")
     agg = pred.select(r.alias("r"), "yhat").agg(
-        F.count("r").alias("n"), F.corr("yhat", F.abs("r")).alias("corr_abs"),
+        F.count("r").alias("n"),
+        F.try_divide(F.covar_samp("yhat", F.abs("r")), F.stddev_samp("yhat") * F.stddev_samp(F.abs("r"))).alias("corr_abs"),
         F.skewness("r").alias("_s"), F.kurtosis("r").alias("_k"))
     jb = F.col("n") / 6.0 * (F.col("_s") * F.col("_s") + F.col("_k") * F.col("_k") / 4.0)
     out = agg.select(F.lit(name).alias("model"), "n", "corr_abs", (F.col("corr_abs") > 0.3).alias("heteroscedastic"),
@@ -114,7 +115,7 @@ def train_and_select(spark: SparkSession, data_dir: str, problem: str = "regress
     """Split, preprocess once, fit every model, evaluate, pick the best, save all with a manifest.
 
     When boosted trees win a regression, they are tuned with a small
-    three-fold grid and the tuned refit replaces the winner.
+    three-fold grid and the tuned refit is saved beside the winner.
     """
     prep, models, scores = _run(spark, data_dir, problem)
     metric = "r2" if problem == "regression" else "f1"
@@ -125,9 +126,9 @@ def train_and_select(spark: SparkSession, data_dir: str, problem: str = "regress
     value = float(scores.set_index("model").loc[best, metric])
     trained = len(models)
     if problem == "regression" and best == "gbt":
-        grid = gbt_grid_search_of(prep, trees=[50, 100], rates=[0.05, 0.1], depths=[3, 5], min_splits=[2],
+        gbt_grid_search_of(prep, trees=[50, 100], rates=[0.05, 0.1], depths=[3, 5], min_splits=[2],
                                   subsamples=[1.0], refit_path=f"{root}/gbt_tuned")
-        trained += grid.count() + 1
+        trained += 4 * 3 + 1  # rates x depths, three folds each (one fit serves every tree count), and the refit
     return spark.createDataFrame([(problem, best, value, trained)],
                                  "problem string, best_model string, metric double, models_trained int")
 

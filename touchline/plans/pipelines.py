@@ -8,6 +8,8 @@ feature plan.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,7 +63,11 @@ def engineered_dataset_of(stats: DataFrame, fixtures: DataFrame, players: DataFr
     probes = opponents_of(stats.select("match_id", "team_id", "is_home", "match_date").distinct(), fixtures)
     opp = nearest_asof(probes, strength.select(F.col("team_id").alias("opponent_id"), "match_date", "strength_norm"),
                        "opponent_id", "match_date", "strength_norm", "opponent_strength")
-    d = d.join(opp, ["match_id", "team_id", "is_home", "match_date"], "left")
+    # Undated rows and rows without a home flag have an opponent too.
+    keys = ["match_id", "team_id", "is_home", "match_date"]
+    opp = opp.withColumnsRenamed({k: f"_{k}" for k in keys})
+    d = d.join(opp, functools.reduce(lambda a, b: a & b, [d[k].eqNullSafe(opp[f"_{k}"]) for k in keys]), "left") \
+        .drop(*[f"_{k}" for k in keys])
 
     m = F.col("match_date")
     d = d.select("*", cal.weekday(m).alias("weekday"), F.month(m).cast("int").alias("month"),

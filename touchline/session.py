@@ -41,8 +41,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the cluster.
 
     The folder is read from ``spark.checkpoint.dir`` (or the SparkContext's
-    checkpoint directory). Only when neither is set, as in local tests, a
-    fresh temporary folder is created and registered.
+    checkpoint directory). When neither is set, a local session gets a fresh
+    temporary folder; on a cluster this is an error, as executors could not
+    read each other's files.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -51,6 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="touchline-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
