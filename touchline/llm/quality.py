@@ -150,6 +150,6 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     quantile = F.percentile_approx("perplexity", F.lit(KEPT_SHARE), F.lit(10000)).alias("threshold")
     by_lang = known.where("lang is not null").groupBy("lang").agg(quantile)
     overall = known.agg(quantile).first()[0]
-    joined = scored.join(by_lang, "lang", "left").withColumn("threshold", F.coalesce("threshold", F.lit(overall).cast("double")))
+    joined = scored.join(sent_if_small(by_lang), "lang", "left").withColumn("threshold", F.coalesce("threshold", F.lit(overall).cast("double")))
     return joined.select("doc_id", "lang", "perplexity", "threshold",
                          F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("kept"))
