@@ -9,7 +9,7 @@ needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STRENGTH_WEIGHTS = {"Goals_average": 1.0, "Goals Conceded_average": -0.8, "Team Wins_percentage": 1.2}
@@ -17,9 +17,12 @@ STRENGTH_LOCATIONS = ["all", "home", "away"]
 
 
 def team_strength(stats: DataFrame, weights: dict[str, float] = STRENGTH_WEIGHTS,
-                  keys: tuple[str, ...] = ("team_id", "match_date"), compat: bool = False) -> DataFrame:
+                  keys: tuple[str, ...] = ("team_id", "match_date"), compat: bool = False,
+                  also: tuple[Column, ...] = ()) -> DataFrame:
     """Per (team, date) weighted strength; null values add nothing.
 
+    ``also`` holds further aggregates of the same rows, computed in the same pass.
+
     ``compat`` reproduces the older pipeline, whose join of form rows omitted
     the location: every row of a (team, date, statistic) group was counted
     once per row of that group, so with three locations the strength triples.
@@ -29,7 +32,7 @@ def team_strength(stats: DataFrame, weights: dict[str, float] = STRENGTH_WEIGHTS
     term = F.when(F.col("statistic_location").isin(*STRENGTH_LOCATIONS),
                   weight * F.coalesce(F.col("value"), F.lit(0.0))).otherwise(F.lit(0.0))
     if not compat:
-        return rows.groupBy(*keys).agg(F.sum(term).alias("strength"))
+        return rows.groupBy(*keys).agg(F.sum(term).alias("strength"), *also)
     per_type = rows.groupBy(*keys, "statistic_type").agg((F.sum(term) * F.count(F.lit(1))).alias("_s"))
     return per_type.groupBy(*keys).agg(F.sum("_s").alias("strength"))
 

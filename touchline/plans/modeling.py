@@ -1,5 +1,5 @@
 """Modelling jobs: goal regressors, outcome classifiers, importances, diagnostics,
-selection, batch scoring of upcoming fixtures, and feature ablation.
+selection, features of upcoming fixtures, knockout ties and feature ablation.
 
 A fitted run (prepared rows plus models) is reused within a session for the
 same data folder, so the diagnostic jobs do not refit what the training job
@@ -8,20 +8,16 @@ already fitted.
 
 from __future__ import annotations
 
-import json
-
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions import calendar as cal
 from touchline.ml import dataset as ds
 from touchline.ml import models as zoo
 from touchline.operators.topk import top_k_per_group
 from touchline.operators.windows import match_number
+from touchline.plans.forecasts import score_fixtures, upcoming_matches
 from touchline.session import output_path
-from touchline.sources.fixtures import current_fixtures, with_sides
-from touchline.sources.tables import read_table
 
 _RUNS: dict = {}
 
@@ -204,7 +200,7 @@ def gbt_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return gbt_grid_search_of(prep, refit_path=output_path(spark, out_dir, "gbt_tuned"))
 
 
-# ---- features for upcoming fixtures and batch scoring ----------------------------------------
+# ---- features for upcoming fixtures -------------------------------------------------------------
 
 MODEL_VALUE_COLUMNS = ["value_goals", "value_conceded", "value_wins", "value_cleansheets", "value_failed",
                        "form_value_goals", "form_value_conceded", "form_value_wins"]
@@ -218,60 +214,12 @@ def latest_team_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fixture_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per upcoming fixture: each side's latest features, squad differences, and an error column."""
-    from touchline.plans.fixtures import matchup_squads
-    up = with_sides(current_fixtures(read_table(spark, data_dir, "fixtures"))).filter(F.col("status") == "NS")
-    up = up.select("fixture_id", "season_id", F.col("_home.id").alias("home_team_id"),
-                   F.col("_home.name").alias("home_team"), F.col("_away.id").alias("away_team_id"),
-                   F.col("_away.name").alias("away_team"))
+    """One row per upcoming fixture: both sides' latest figures, strengths, squad differences, phase, and an error."""
     latest = latest_team_features(spark, data_dir).select("team_id", *MODEL_VALUE_COLUMNS)
-    h = latest.select(F.col("team_id").alias("home_team_id"), *[F.col(c).alias(f"home_{c}") for c in MODEL_VALUE_COLUMNS],
-                      F.lit(True).alias("_h"))
-    a = latest.select(F.col("team_id").alias("away_team_id"), *[F.col(c).alias(f"away_{c}") for c in MODEL_VALUE_COLUMNS],
-                      F.lit(True).alias("_a"))
-    sq = matchup_squads(spark, data_dir).select("fixture_id", "diff_experience", "diff_key_players", "diff_efficiency",
-                                                "diff_weighted_contributions")
-    j = up.join(h, "home_team_id", "left").join(a, "away_team_id", "left").join(sq, "fixture_id", "left")
-    err = (F.when(F.col("_h").isNull(), F.concat(F.lit("unknown team: "), F.coalesce("home_team", F.col("home_team_id").cast("string"))))
-           .when(F.col("_a").isNull(), F.concat(F.lit("unknown team: "), F.coalesce("away_team", F.col("away_team_id").cast("string")))))
-    return j.withColumn("error", err).drop("_h", "_a")
-
-
-def train_outcome_model(spark: SparkSession, data_dir: str, root: str) -> str:
-    """Fit the default outcome model (multinomial logistic) with its preprocessing; save model and features."""
-    rows = ds.classification_rows(spark, data_dir)
-    feats = ds.CLASSIFICATION_FEATURES
-    prep = zoo.prepare(rows, feats)
-    clf = zoo.classifiers(len(feats), prep.imputed)["logistic"](prep.train)
-    PipelineModel(stages=[*prep.preprocessing.stages, clf]).write().overwrite().save(f"{root}/model")
-    spark.createDataFrame([(json.dumps(feats),)], "features string").coalesce(1).write.mode("overwrite") \
-        .text(f"{root}/features")
-    return root
-
-
-OUTCOME_LABELS = ["Loss", "Draw", "Win"]
-
-
-def score_fixtures(spark: SparkSession, data_dir: str, model_dir: str | None = None,
-                   out_dir: str | None = None) -> DataFrame:
-    """Score upcoming fixtures for the home side: Loss, Draw or Win with percentages, or an error."""
-    root = model_dir or train_outcome_model(spark, data_dir, output_path(spark, None, "outcome_model"))
-    model = PipelineModel.load(f"{root}/model")
-    feats = json.loads(spark.read.text(f"{root}/features").first()[0])
-    ff = fixture_features(spark, data_dir)
-    home = ff.select("fixture_id", "home_team", "away_team", "error",
-                     *[F.col(f"home_{c}").alias(c) for c in MODEL_VALUE_COLUMNS], F.lit(1.0).alias("home_flag"))
-    home = home.select(*[c for c in home.columns if c not in feats], *[F.col(c).cast("double") for c in feats])
-    scored = model.transform(home)
-    p = vector_to_array("probability")
-    probs = F.create_map(*[x for i, lab in enumerate(OUTCOME_LABELS) for x in (F.lit(lab), F.round(p[i] * 100, 2))])
-    pred = F.element_at(F.array(*[F.lit(x) for x in OUTCOME_LABELS]), F.col("prediction").cast("int") + 1)
-    ok = F.col("error").isNull()
-    out = scored.select("fixture_id", "home_team", "away_team", F.when(ok, pred).alias("prediction"),
-                        F.when(ok, probs).alias("probabilities"), "error")
-    path = output_path(spark, out_dir, "fixture_predictions")
-    out.write.mode("overwrite").json(path)
-    return spark.read.schema(out.schema).json(path)
+    rows = upcoming_matches(spark, data_dir).drop("status", "home_goals", "away_goals")
+    for side in ("home", "away"):
+        rows = rows.join(latest.toDF(f"{side}_team_id", *[f"{side}_{c}" for c in MODEL_VALUE_COLUMNS]), f"{side}_team_id", "left")
+    return rows.select("*", cal.tournament("kickoff").alias("tournament"), cal.phase("round").alias("phase"))
 
 
 # ---- feature selection, groups and ablation ---------------------------------------------------
