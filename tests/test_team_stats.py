@@ -99,3 +99,23 @@ def test_split_survives_repartition(spark, sf001):
     counts = dict(a.groupBy("split").count().collect())
     n = counts["train"] + counts["test"]
     assert counts["train"] == int(n * 0.8)
+
+
+def test_trailing_mean_across_months(spark):
+    """Frames reach over empty and short months, keep null values in place and leave undated rows out."""
+    import datetime as dt
+
+    from touchline.operators.windows import with_trailing_mean
+    days = [(1, 5), (1, 30), (2, 10), (5, 1), (6, 1), (6, 2), (6, 3), (6, 4), (9, 9)]
+    values = [1.0, None, 3.0, 5.0, None, None, None, 8.0, 2.0]
+    rows = [(str(i), "s", dt.datetime(2024, m, d), team, "T", True, "G", "all", v)
+            for team in (1, None) for i, ((m, d), v) in enumerate(zip(days, values))]
+    rows.append(("99", "s", None, 1, "T", True, "G", "all", 7.0))
+    df = spark.createDataFrame(rows + rows[:3], "match_id string, season_name string, match_date timestamp_ntz, team_id long, "
+                                                "team_name string, is_home boolean, statistic_type string, statistic_location string, value double")
+    for n in (1, 2, 3, 5):
+        got = {(r["team_id"], r["match_id"]): r["f"] for r in with_trailing_mean(df, "value", n, "f").collect()}
+        assert len(got) == len(rows) and got.pop((1, "99")) is None
+        for (_, i), mean in got.items():
+            known = [v for v in values[max(0, int(i) - n + 1):int(i) + 1] if v is not None]
+            assert mean == (sum(known) / len(known) if known else None)

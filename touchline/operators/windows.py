@@ -1,8 +1,8 @@
 """Ordered per-team windows: trailing means and latest rows.
 
-Windows partition by team, statistic and location so even a club that holds a
-tenth of the statistics spreads over many tasks; frames are bounded ROWS
-frames, which Spark evaluates in one streaming pass per partition.
+Windows partition by team, statistic, location and month, so that no series has to
+fit one task; frames are bounded ROWS frames, which Spark evaluates in one
+streaming pass per partition.
 """
 
 from __future__ import annotations
@@ -29,13 +29,6 @@ def series_order() -> list[Column]:
             F.col("season_name").asc_nulls_first(), F.col("team_name").asc_nulls_first()]
 
 
-def trailing_mean(value: str, n: int, keys: list[str] = SERIES_KEYS,
-                  order: list[Column] | None = None) -> Column:
-    """Mean of the non-null ``value`` in the current row and the ``n - 1`` before it."""
-    w = Window.partitionBy(*keys).orderBy(*(order or series_order())).rowsBetween(1 - n, 0)
-    return F.avg(value).over(w)
-
-
 def compat_order(df: DataFrame) -> list[Column]:
     """Row order of the team-only form window: date, then the landing order ``seq`` if present,
     else the series order extended by statistic and location."""
@@ -44,20 +37,36 @@ def compat_order(df: DataFrame) -> list[Column]:
     return series_order() + [F.col("statistic_type").asc(), F.col("statistic_location").asc()]
 
 
-def with_trailing_mean(df: DataFrame, value: str, n: int, out: str,
-                       keys: list[str] = SERIES_KEYS, order: list[Column] | None = None) -> DataFrame:
-    """Add ``out`` = trailing n-row mean; rows without a date get null and stay out of frames."""
-    dated = F.col("match_date").isNotNull()
-    keyed = df.withColumn("_dated", dated)
-    mean = trailing_mean(value, n, keys + ["_dated"], order)
-    return keyed.withColumn(out, F.when(F.col("_dated"), mean)).drop("_dated")
-
-
-def clustered_distinct(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop identical rows after hashing on ``keys``.
+def with_trailing_mean(df: DataFrame, value: str, n: int, out: str, keys: list[str] = SERIES_KEYS,
+                       order: list[Column] | None = None) -> DataFrame:
+    """Distinct rows with ``out`` = mean of the non-null ``value`` in a row and the ``n - 1`` before it.
 
-    Hash partitioning on a subset of the columns also satisfies the distinct
-    and any later window or aggregate on a superset of ``keys``, so the whole
-    chain costs one shuffle of the fact table instead of two.
+    Rows without a date get null and stay out of frames. A series is split by month, so a busy one spreads
+    over many tasks. Each month hands its last ``n - 1`` values on, one small row a series and month, and the
+    first rows of a month take from them what they lack. Identical rows are removed on the same partitioning,
+    so the fact table is shuffled once.
     """
-    return df.repartition(*keys).distinct()
+    order = order or series_order()
+    part = F.struct(*keys, F.date_trunc("month", "match_date").alias("month"))
+    # The hash is no more than a short sort prefix in front of the exact key.
+    by = ["_hash", "_part"]
+    rows = df.withColumn("_part", part).withColumn("_hash", F.xxhash64("_part")).repartition(*by).distinct()
+    w = Window.partitionBy(*by).orderBy(*order)
+    here = F.struct(F.col(value).alias("v"))
+    rows = rows.select("*", F.row_number().over(w).alias("_place"), F.lead(F.lit(False), 1, True).over(w).alias("_last"),
+                       *[F.lag(here, k).over(w).alias(f"_back{k}") for k in range(1, n)])
+
+    months = Window.partitionBy(*[f"_part.{k}" for k in keys]).orderBy("_part.month").rowsBetween(min(1 - n, -1), -1)
+    newest = F.array_compact(F.array(*[f"_back{k}" for k in range(n - 2, 0, -1)], here))
+    handed = rows.filter(F.col("_last") & F.col("_part.month").isNotNull()).select(*by, newest.alias("_newest")) \
+        .select(*by, F.flatten(F.collect_list("_newest").over(months)).alias("_before"))
+    rows = rows.join(handed, by, "left")
+
+    def back(k: int) -> Column:
+        """Value ``k`` rows before: from this month, or from the end of what earlier months handed on."""
+        earlier = F.get("_before", F.size("_before") - (k + 1 - F.col("_place")))
+        return F.when(F.col("_place") > k, F.col(f"_back{k}.v")).otherwise(earlier["v"])
+    frame = [back(k) for k in range(n - 1, 0, -1)] + [F.col(value)]
+    total = sum((F.coalesce(v, F.lit(0.0)) for v in frame), F.lit(0.0))
+    mean = F.try_divide(total, sum((v.isNotNull().cast("double") for v in frame), F.lit(0.0)))
+    return rows.withColumn(out, F.when(F.col("match_date").isNotNull(), mean)).select(*df.columns, out)

@@ -18,7 +18,7 @@ from touchline.functions.text import season_key
 from touchline.operators import squads
 from touchline.operators.asof import nearest_asof
 from touchline.operators.strength import STRENGTH_WEIGHTS, minmax_normalize, team_strength
-from touchline.operators.windows import SERIES_KEYS, clustered_distinct, with_trailing_mean
+from touchline.operators.windows import with_trailing_mean
 from touchline.plans.fixtures import match_outcome_of, opponents_of
 from touchline.plans.team_stats import FORM_STATISTICS
 from touchline.session import output_path
@@ -49,8 +49,7 @@ def engineered_dataset_of(stats: DataFrame, fixtures: DataFrame, players: DataFr
     (team, date) or (match, team) grain, computed from its own pruned scan and
     joined back, so no join fans out.
     """
-    d = clustered_distinct(stats, SERIES_KEYS)
-    d = with_trailing_mean(d, "value", form_n, "_form")
+    d = with_trailing_mean(stats, "value", form_n, "_form")
     d = d.withColumn("form_value", F.when(F.col("statistic_type").isin(*FORM_STATISTICS), F.col("_form"))).drop("_form")
 
     # Strength and match probes are aggregates of their own narrow scans (the

@@ -15,8 +15,7 @@ from touchline.functions import calendar as cal
 from touchline.operators import profile
 from touchline.operators.strength import STRENGTH_WEIGHTS, minmax_normalize, team_strength as strength_of
 from touchline.operators.topk import top_k_per_group
-from touchline.operators.windows import (SERIES_KEYS, clustered_distinct, compat_order, match_number,
-                                          with_trailing_mean)
+from touchline.operators.windows import SERIES_KEYS, compat_order, match_number, with_trailing_mean
 from touchline.session import output_path
 from touchline.sources.tables import read_table
 
@@ -71,7 +70,7 @@ def _series(spark: SparkSession, data_dir: str, types: list[str] | None) -> Data
     df = _stats(spark, data_dir)
     if types:
         df = df.filter(F.col("statistic_type").isin(*types))
-    return clustered_distinct(df.filter(F.col("match_date").isNotNull()), SERIES_KEYS)
+    return df.filter(F.col("match_date").isNotNull())
 
 
 def team_form(spark: SparkSession, data_dir: str, n: int = 3, compat: bool = False) -> DataFrame:
@@ -254,13 +253,15 @@ MODEL_KEYS = ["team_id", "match_id", "match_date", "season_name", "is_home"]
 def model_features_of(stats: DataFrame, form_n: int = 3) -> DataFrame:
     """Wide model table: per team and match, mean value and form of the modelled statistics.
 
-    Identical rows are removed on a partitioning by series, which the form
-    window reuses; the pivot is a conditional-average aggregate with partial
-    aggregation before its shuffle. Null keys are kept as groups.
+    The pivot is a conditional-average aggregate with partial aggregation before its
+    shuffle. Null keys are kept as groups. A match with other statistics only keeps its
+    row; those statistics pass the form window by.
     """
-    d = clustered_distinct(stats.filter(F.col("statistic_type").isin(*MODEL_STATISTICS)), SERIES_KEYS)
-    d = with_trailing_mean(d, "value", form_n, "_form")
+    modelled = F.coalesce(F.col("statistic_type").isin(*MODEL_STATISTICS), F.lit(False))
+    d = with_trailing_mean(stats.filter(modelled), "value", form_n, "_form")
     d = d.withColumn("form_value", F.when(F.col("statistic_type").isin(*FORM_STATISTICS), F.col("_form")))
+    others = stats.filter(~modelled).select(*MODEL_KEYS).distinct()
+    d = d.select(*MODEL_KEYS, "statistic_type", "value", "form_value").unionByName(others, allowMissingColumns=True)
     aggs = [_mean_of(s).alias(f"value_{c}") for s, c in MODEL_STATISTICS.items()]
     aggs += [F.avg(F.when(F.col("statistic_type") == s, F.col("form_value"))).alias(f"form_value_{MODEL_STATISTICS[s]}")
              for s in FORM_STATISTICS]
@@ -275,8 +276,7 @@ def build_model_features(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 BUILD_MODEL_FEATURES_SQL = f"""
-WITH d AS (SELECT DISTINCT * FROM team_match_stats WHERE statistic_type IN
-           ('Goals_average', 'Goals Conceded_average', 'Team Wins_percentage', 'Cleansheets_percentage', 'Failed To Score_percentage')),
+WITH d AS (SELECT DISTINCT * FROM team_match_stats),
 f AS (SELECT *, CASE WHEN match_date IS NOT NULL AND statistic_type IN ('Goals_average', 'Goals Conceded_average', 'Team Wins_percentage')
         THEN avg(value) OVER (PARTITION BY team_id, statistic_type, statistic_location, match_date IS NULL
              ORDER BY match_date, TRY_CAST(match_id AS BIGINT) NULLS FIRST, match_id, value NULLS FIRST,
