@@ -173,8 +173,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     _signed(texts, width, bands * BAND_ROWS).write.parquet(path)
     signed = spark.read.parquet(path)
 
-    classes = (signed.where("n_shingles > 0").groupBy("low", "high", "n_shingles")
-               .agg(F.min("id").alias("id"), F.first("signature").alias("signature")))
+    # Stored, so that the last join reads plain tables: then a class with very many copies is split over tasks.
+    path = scratch_path(spark, "classes")
+    (signed.where("n_shingles > 0").groupBy("low", "high", "n_shingles")
+     .agg(F.min("id").alias("id"), F.min("signature").alias("signature")).write.parquet(path))
+    classes = spark.read.parquet(path)
     step = 2 * BAND_ROWS
     banded = classes.select("id", "n_shingles", F.explode(F.expr(
         f"transform(sequence(0, {bands - 1}), i -> xxhash64(i, substring(signature, {step} * i + 1, {step})))"))
