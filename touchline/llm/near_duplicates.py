@@ -207,8 +207,12 @@ def _confirmed(stars: DataFrame, texts: DataFrame, width: int, percent: int) ->
     path = scratch_path(spark, "candidate-sets")
     _sets(texts.join(wanted, "id", "left_semi"), width).dropDuplicates(["id"]).write.parquet(path)
     sets = spark.read.parquet(path)
-    blocks = stars.groupBy("hub").agg(F.ceil(F.sum("n_shingles") * 8 / BLOCK_BYTES).cast("int").alias("blocks"))
-    placed = (stars.join(blocks, "hub").withColumn("block", F.expr("pmod(xxhash64(id), blocks)").cast("int"))
+    path = scratch_path(spark, "split-hubs")
+    (stars.groupBy("hub").agg(F.ceil(F.sum("n_shingles") * 8 / BLOCK_BYTES).cast("int").alias("blocks"))
+     .where("blocks > 1").write.parquet(path))
+    split = sent_if_small(spark.read.parquet(path))
+    placed = (stars.join(split, "hub", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+              .withColumn("block", F.expr("pmod(xxhash64(id), blocks)").cast("int"))
               .select("hub", "id", F.explode(F.expr(
                   "transform(sequence(0, blocks - 1), k -> struct(least(k, block) i, greatest(k, block) j))")).alias("at")))
 
