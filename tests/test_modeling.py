@@ -86,8 +86,13 @@ def test_samme_with_no_useful_split_still_predicts(spark):
 
 
 @pytest.fixture(scope="module")
-def regression_run(spark, sf0001):
-    return M.goal_regressors(spark, sf0001).collect()
+def fitted(spark, sf0001):
+    return M.fit_run(spark, sf0001, "regression")
+
+
+@pytest.fixture(scope="module")
+def regression_run(spark, sf0001, fitted):
+    return M.goal_regressors(spark, sf0001, run=fitted).collect()
 
 
 def test_goal_regressors_report_every_model(regression_run):
@@ -98,7 +103,7 @@ def test_goal_regressors_report_every_model(regression_run):
         assert abs(r["rmse"] - math.sqrt(r["mse"])) < 1e-9
 
 
-def test_feature_importance_sums_to_one(spark, sf0001, regression_run):
+def test_feature_importance_sums_to_one(spark, sf0001):
     rows = M.feature_importance(spark, sf0001).collect()
     assert abs(sum(r["importance"] for r in rows) - 1.0) < 1e-6
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
@@ -106,12 +111,11 @@ def test_feature_importance_sums_to_one(spark, sf0001, regression_run):
     assert {r["feature"] for r in rows} == set(M.ds.REGRESSION_FEATURES)
 
 
-def test_residual_diagnostics_follow_their_formulas(spark, sf0001, regression_run):
-    d = M.residual_diagnostics(spark, sf0001).first()
+def test_residual_diagnostics_follow_their_formulas(spark, sf0001, fitted, regression_run):
+    d = M.residual_diagnostics(spark, sf0001, run=fitted).first()
     best = max(regression_run, key=lambda r: r["r2"])
     assert d["model"] == best["model"]
-    prep, models, _ = M._run(spark, sf0001, "regression")
-    rows = models[d["model"]].transform(prep.test).select("label", "prediction").collect()
+    rows = fitted.models[d["model"]].transform(fitted.prep.test).select("label", "prediction").collect()
     y = np.array([r[0] for r in rows])
     yhat = np.array([r[1] for r in rows])
     r = y - yhat
@@ -126,18 +130,20 @@ def test_residual_diagnostics_follow_their_formulas(spark, sf0001, regression_ru
     assert d["heteroscedastic"] == (d["corr_abs"] > 0.3) and d["normal"] == (d["p_value"] > 0.05)
 
 
-def test_train_and_select_picks_the_best_regressor(spark, sf0001, regression_run):
-    row = M.train_and_select(spark, sf0001).first()
-    best = max(regression_run, key=lambda r: r["r2"])
-    assert row["problem"] == "regression" and row["best_model"] == best["model"]
-    assert row["metric"] == pytest.approx(best["r2"])
-    assert row["models_trained"] >= len(regression_run)
+def test_train_and_select_reports_and_saves_its_winner(spark, sf0001, tmp_path):
+    row = M.train_and_select(spark, sf0001, out_dir=str(tmp_path)).first()
+    root = f"{tmp_path}/train_and_select_regression"
+    metrics = {r["model"]: r["r2"] for r in spark.read.parquet(f"{root}/metrics").collect()}
+    assert row["problem"] == "regression" and row["metric"] == pytest.approx(metrics[row["best_model"]])
+    assert row["metric"] == pytest.approx(max(metrics.values()))
+    saved = {r["model"]: r for r in spark.read.json(f"{root}/manifest").collect()}
+    assert set(saved) == set(metrics) and set(M.SQUAD_MEASURES) < set(saved[row["best_model"]]["features"])
+    assert row["models_trained"] == len(metrics) + (3 * 4 + 1 if row["best_model"] == "gbt" else 0)
 
 
-def test_grid_search_scores_every_candidate(spark, sf0001):
-    prep, _, _ = M._run(spark, sf0001, "regression")
+def test_grid_search_scores_every_candidate(spark, fitted):
     out = tempfile.mkdtemp(prefix="grid-") + "/best"
-    grid = M.gbt_grid_search_of(prep, trees=(3, 6), rates=(0.1, 0.3), depths=(2,), min_splits=(2,),
+    grid = M.gbt_grid_search_of(fitted.prep, trees=(3, 6), rates=(0.1, 0.3), depths=(2,), min_splits=(2,),
                                 subsamples=(1.0,), refit_path=out).collect()
     assert len(grid) == 4
     assert sum(r["best"] for r in grid) == 1
@@ -166,7 +172,10 @@ def test_select_features_types_every_feature(spark, sf0001):
 
 
 def test_feature_groups_by_substring(spark, sf0001):
-    rows = {(r["feature_group"], r["feature"]) for r in M.feature_groups(spark, sf0001).collect()}
+    found = M.feature_groups(spark, sf0001).collect()
+    rows = {(r["feature_group"], r["feature"]) for r in found}
+    goals = M.ds.model_table(spark, sf0001).agg(F.count("value_goals"), F.avg("value_goals")).first()
+    assert {(r["filled"], round(r["mean"], 9)) for r in found if r["feature"] == "value_goals"} == {(goals[0], round(goals[1], 9))}
     assert ("performance", "value_goals") in rows and ("strength", "form_value_goals") in rows
     assert ("context", "home_flag") in rows and ("player", "player_count") in rows
     assert not any(f == "team_id" for _, f in rows)
@@ -191,13 +200,17 @@ def test_knockout_forecast_agrees_with_played_ties(spark, sf0001):
         assert r["winner"] in (r["first_team"], r["second_team"])
 
 
-def test_outcome_classifiers_report_every_model(spark, sf0001):
-    rows = M.outcome_classifiers(spark, sf0001).collect()
+def test_outcome_classifiers_do_no_worse_than_the_most_frequent_outcome(spark, sf001):
+    run = M.fit_run(spark, sf001, "classification", with_squads=True)
+    rows = M.outcome_classifiers(spark, sf001, run=run).collect()
     assert [r["model"] for r in rows] == ["logistic", "kernel", "tree", "forest", "gbt", "adaboost", "mlp"]
+    usual = run.prep.train.groupBy("label").count().orderBy(F.desc("count"), "label").first()["label"]
+    share = run.prep.test.agg(F.avg((F.col("label") == usual).cast("double"))).first()[0]
     for r in rows:
         assert all(0.0 <= r[c] <= 1.0 for c in ("accuracy", "precision", "recall", "f1", "roc_auc"))
         # Support-weighted recall is accuracy.
         assert r["recall"] == pytest.approx(r["accuracy"])
+    assert {r["model"]: r["accuracy"] for r in rows if r["accuracy"] < share} == {}
 
 
 def test_adaboost_classifier_reports_its_baseline(spark, sf0001):

@@ -1,79 +1,90 @@
 """Modelling jobs: goal regressors, outcome classifiers, importances, diagnostics,
 selection, features of upcoming fixtures, knockout ties and feature ablation.
 
-A fitted run (prepared rows plus models) is reused within a session for the
-same data folder, so the diagnostic jobs do not refit what the training job
-already fitted.
+The jobs on one problem can share a fitted run: make it with ``fit_run`` and pass
+it as ``run``. Without it, a job fits what it needs on the data as it is now.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
+import pandas as pd
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions import calendar as cal
+from touchline.functions.text import season_key
 from touchline.ml import dataset as ds
 from touchline.ml import models as zoo
 from touchline.operators.topk import top_k_per_group
 from touchline.operators.windows import match_number
 from touchline.plans.forecasts import score_fixtures, upcoming_matches
+from touchline.plans.pipelines import squad_features
 from touchline.session import output_path
 
-_RUNS: dict = {}
-
-
-def _run(spark: SparkSession, data_dir: str, problem: str):
-    """Fitted run (prepared rows, models, metrics) for this session, data folder and problem."""
-    key = (id(spark), data_dir, problem)
-    cached = _RUNS.get(key)
-    if cached is not None and (cached[0] is not spark or spark.sparkContext._jsc is None):
-        cached = None
-    if cached is None:
-        if problem == "regression":
-            rows, feats = ds.regression_rows(spark, data_dir), ds.REGRESSION_FEATURES
-            prep = zoo.prepare(rows, feats)
-            models = zoo.fit_all(prep, zoo.regressors(len(feats), prep.imputed))
-            scores = zoo.regression_scores(models, prep.test)
-        else:
-            rows, feats = ds.classification_rows(spark, data_dir), ds.CLASSIFICATION_FEATURES
-            prep = zoo.prepare(rows, feats)
-            models = zoo.fit_all(prep, zoo.classifiers(len(feats), prep.imputed))
-            scores = zoo.classification_scores(models, prep.test)
-        scores = scores.toPandas()  # one row per model: a handful of numbers
-        cached = (spark, prep, models, scores)
-        _RUNS[key] = cached
-    return cached[1:]
+# Squad measures of a team's season, which join each match row as features.
+SQUAD_MEASURES = ["total_players", "avg_player_goals", "total_goals_top5", "goal_contribution_top5",
+                  "minutes_played_variation", "player_retention_rate", "retained_goal_contribution"]
+
+
+@dataclass
+class FittedRun:
+    """Prepared rows, the models fitted on them by name, and their hold-out metrics (a few numbers a model)."""
+
+    prep: zoo.Prepared
+    models: dict
+    scores: pd.DataFrame
+
+
+def fit_run(spark: SparkSession, data_dir: str, problem: str, with_squads: bool = False,
+            only: list[str] | None = None) -> FittedRun:
+    """Fit the models of ``problem`` ('regression' or 'classification'), or ``only`` some of them, and score them."""
+    regression = problem == "regression"
+    rows = (ds.regression_rows if regression else ds.classification_rows)(spark, data_dir)
+    feats = list(ds.REGRESSION_FEATURES if regression else ds.CLASSIFICATION_FEATURES)
+    if with_squads:
+        measures = squad_features(spark, data_dir).select("team_id", season_key("season_name").alias("season_name"), *SQUAD_MEASURES)
+        rows, feats = rows.join(measures, ["team_id", "season_name"], "left"), feats + SQUAD_MEASURES
+    prep = zoo.prepare(rows, feats)
+    models = zoo.fit_all(prep, (zoo.regressors if regression else zoo.classifiers)(len(feats), prep.imputed), only)
+    scores = (zoo.regression_scores if regression else zoo.classification_scores)(models, prep.test)
+    return FittedRun(prep, models, scores.toPandas())
 
 
 def _scores_frame(spark: SparkSession, scores) -> DataFrame:
     return spark.createDataFrame(scores)
 
 
-def goal_regressors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def goal_regressors(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    run: FittedRun | None = None) -> DataFrame:
     """Fit six regressors of a team's goals average; save them and the hold-out metrics table."""
-    prep, models, scores = _run(spark, data_dir, "regression")
+    run = run or fit_run(spark, data_dir, "regression")
     root = output_path(spark, out_dir, "goal_regressors")
-    zoo.save_models(spark, models, prep, root, "regression")
-    out = _scores_frame(spark, scores).select("model", "mse", "rmse", "mae", "r2")
+    zoo.save_models(spark, run.models, run.prep, root, "regression")
+    out = _scores_frame(spark, run.scores).select("model", "mse", "rmse", "mae", "r2")
     out.coalesce(1).write.mode("overwrite").parquet(f"{root}/metrics")
     return spark.read.parquet(f"{root}/metrics")
 
 
-def outcome_classifiers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def outcome_classifiers(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        run: FittedRun | None = None) -> DataFrame:
     """Fit seven outcome classifiers; save them with their feature list and the hold-out metrics."""
-    prep, models, scores = _run(spark, data_dir, "classification")
+    run = run or fit_run(spark, data_dir, "classification", with_squads=True)
     root = output_path(spark, out_dir, "outcome_classifiers")
-    zoo.save_models(spark, models, prep, root, "classification")
-    out = _scores_frame(spark, scores).select("model", "accuracy", "precision", "recall", "f1", "roc_auc")
+    zoo.save_models(spark, run.models, run.prep, root, "classification")
+    out = _scores_frame(spark, run.scores).select("model", "accuracy", "precision", "recall", "f1", "roc_auc")
     out.coalesce(1).write.mode("overwrite").parquet(f"{root}/metrics")
     return spark.read.parquet(f"{root}/metrics")
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, run: FittedRun | None = None) -> DataFrame:
     """Impurity importances of the forest regressor, named from the assembled feature metadata."""
-    prep, models, _ = _run(spark, data_dir, "regression")
-    forest = models["forest"].model
-    attrs = prep.train.schema["raw_features"].metadata["ml_attr"]["attrs"]
+    run = run or fit_run(spark, data_dir, "regression", only=["forest"])
+    forest = run.models["forest"].model
+    attrs = run.prep.train.schema["raw_features"].metadata["ml_attr"]["attrs"]
     names = {a["idx"]: a["name"] for kind in attrs.values() for a in kind}
     imps = forest.featureImportances.toArray()
     rows = [(names.get(i, f"f{i}").removesuffix("__imp"), float(v)) for i, v in enumerate(imps)]
@@ -89,11 +100,11 @@ def _best(scores, metric: str) -> str:
     return [m for m in order if scores.set_index("model").loc[m, metric] == top][0]
 
 
-def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+def residual_diagnostics(spark: SparkSession, data_dir: str, run: FittedRun | None = None) -> DataFrame:
     """Heteroscedasticity, and a Jarque-Bera normality p-value, of the best regressor's hold-out residuals."""
-    prep, models, scores = _run(spark, data_dir, "regression")
-    name = _best(scores, "r2")
-    pred = models[name].transform(prep.test).select(F.col("label").alias("y"), F.col("prediction").alias("yhat"))
+    run = run or fit_run(spark, data_dir, "regression")
+    name = _best(run.scores, "r2")
+    pred = run.models[name].transform(run.prep.test).select(F.col("label").alias("y"), F.col("prediction").alias("yhat"))
     r = F.col("y") - F.col("yhat")
     agg = pred.select(r.alias("r"), "yhat").agg(
         F.count("r").alias("n"),
@@ -107,24 +118,31 @@ def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_and_select(spark: SparkSession, data_dir: str, problem: str = "regression",
-                     out_dir: str | None = None) -> DataFrame:
+                     out_dir: str | None = None, tuning: dict | None = None) -> DataFrame:
     """Split, preprocess once, fit every model, evaluate, pick the best, save all with a manifest.
 
-    When boosted trees win a regression, they are tuned with a small
-    three-fold grid and the tuned refit is saved beside the winner.
+    Squad measures of the team's season are features too. When boosted trees win a
+    regression, they are tuned over the settings in ``tuning`` (the arguments of
+    ``gbt_grid_search_of``; eight of them by default) and refitted. If the refit does better on the
+    hold-out rows, it takes their place in the saved models, the metrics and the result.
     """
-    prep, models, scores = _run(spark, data_dir, problem)
+    run = fit_run(spark, data_dir, problem, with_squads=True)
     metric = "r2" if problem == "regression" else "f1"
-    best = _best(scores, metric)
+    best, trained = _best(run.scores, metric), len(run.models)
     root = output_path(spark, out_dir, f"train_and_select_{problem}")
-    zoo.save_models(spark, models, prep, root, problem)
-    _scores_frame(spark, scores).coalesce(1).write.mode("overwrite").parquet(f"{root}/metrics")
-    value = float(scores.set_index("model").loc[best, metric])
-    trained = len(models)
     if problem == "regression" and best == "gbt":
-        gbt_grid_search_of(prep, trees=[50, 100], rates=[0.05, 0.1], depths=[3, 5], min_splits=[2],
-                                  subsamples=[1.0], refit_path=f"{root}/gbt_tuned")
-        trained += 4 * 3 + 1  # rates x depths, three folds each (one fit serves every tree count), and the refit
+        grid = {"trees": [50, 100], "rates": [0.05, 0.1], "depths": [3, 5], "min_splits": [2], "subsamples": [1.0]} | (tuning or {})
+        gbt_grid_search_of(run.prep, **grid, refit_path=f"{root}/gbt_tuned")
+        # One fit serves every tree count of a setting; three folds each, and the refit.
+        trained += 3 * math.prod(len(v) for k, v in grid.items() if k != "trees") + 1
+        tuned = {"gbt": zoo._Wrapped(GBTRegressionModel.load(f"{root}/gbt_tuned"))}
+        score = zoo.regression_scores(tuned, run.prep.test).toPandas()
+        if score.loc[0, "r2"] > run.scores.set_index("model").loc["gbt", "r2"]:
+            run.models |= tuned
+            run.scores = pd.concat([run.scores[run.scores["model"] != "gbt"], score], ignore_index=True)
+    zoo.save_models(spark, run.models, run.prep, root, problem)
+    _scores_frame(spark, run.scores).coalesce(1).write.mode("overwrite").parquet(f"{root}/metrics")
+    value = float(run.scores.set_index("model").loc[best, metric])
     return spark.createDataFrame([(problem, best, value, trained)],
                                  "problem string, best_model string, metric double, models_trained int")
 
@@ -145,8 +163,6 @@ def gbt_grid_search_of(prep, trees=(50, 100, 200), rates=(0.01, 0.05, 0.1), dept
     from concurrent.futures import ThreadPoolExecutor
     from itertools import product
 
-    from pyspark.ml.regression import GBTRegressor
-
     from touchline.plans.team_stats import chronological_folds
     spark = prep.train.sparkSession
     trees, rates, depths, min_splits, subsamples = (list(trees), list(rates), list(depths), list(min_splits),
@@ -196,8 +212,8 @@ def gbt_grid_search_of(prep, trees=(50, 100, 200), rates=(0.01, 0.05, 0.1), dept
 
 def gbt_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Three-fold grid search over boosted-tree settings on the goal regression training rows."""
-    prep, _, _ = _run(spark, data_dir, "regression")
-    return gbt_grid_search_of(prep, refit_path=output_path(spark, out_dir, "gbt_tuned"))
+    rows = ds.regression_rows(spark, data_dir)
+    return gbt_grid_search_of(zoo.prepare(rows, ds.REGRESSION_FEATURES), refit_path=output_path(spark, out_dir, "gbt_tuned"))
 
 
 # ---- features for upcoming fixtures -------------------------------------------------------------
@@ -233,9 +249,18 @@ def select_features(spark: SparkSession, data_dir: str, problem: str = "regressi
 
 
 def feature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(group, feature) memberships of the model table with squad features, by substring."""
-    cols = ds.model_table(spark, data_dir, with_squads=True).columns
-    return spark.createDataFrame(ds.feature_groups_of(cols), "feature_group string, feature string")
+    """Features of the model table by family, each with how many rows hold it, its mean and its deviation.
+
+    Families go by parts of the column name; a feature can belong to several.
+    """
+    table = ds.model_table(spark, data_dir, with_squads=True)
+    groups = ds.feature_groups_of(table.columns)
+    features = sorted({c for _, c in groups})
+    measured = table.agg(*[F.struct(F.lit(c).alias("feature"), F.count(c).alias("filled"), F.avg(F.col(c).cast("double")).alias("mean"),
+                                    F.stddev_samp(F.col(c).cast("double")).alias("deviation")).alias(c) for c in features])
+    named = spark.createDataFrame(groups, "feature_group string, feature string")
+    return named.join(measured.select(F.inline(F.array(*features))), "feature").select(
+        "feature_group", "feature", "filled", "mean", "deviation")
 
 
 ABLATION_SCENARIOS = {

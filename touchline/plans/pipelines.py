@@ -44,44 +44,36 @@ def engineered_dataset_of(stats: DataFrame, fixtures: DataFrame, players: DataFr
     * outcome: 2 win, 1 draw, 0 loss of the team in a finished fixture;
     * squad: the team's squad totals of the season (when ``players`` is given).
 
-    Identical statistics rows count once. The long table is shuffled once by
-    series for the form window; every other family is an aggregate at the
-    (team, date) or (match, team) grain, computed from its own pruned scan and
-    joined back, so no join fans out.
+    Identical statistics rows count once. Everything but the form belongs to a
+    team's side of a match, of which there are far fewer than statistics rows:
+    it is put together there and joined to the long table once.
     """
-    d = with_trailing_mean(stats, "value", form_n, "_form")
-    d = d.withColumn("form_value", F.when(F.col("statistic_type").isin(*FORM_STATISTICS), F.col("_form"))).drop("_form")
+    rows = with_trailing_mean(stats, "value", form_n, "_form")
+    rows = rows.withColumn("form_value", F.when(F.col("statistic_type").isin(*FORM_STATISTICS), F.col("_form"))).drop("_form")
 
-    # Strength and match probes are aggregates of their own narrow scans (the
-    # strength filter reaches the Parquet reader), not of the windowed table,
-    # so the fact table's window runs once.
+    # Strength has its own narrow scan: its filter reaches the Parquet reader.
     strength = minmax_normalize(team_strength(stats.filter(F.col("statistic_type").isin(*STRENGTH_WEIGHTS)).distinct()),
                                 "strength", "strength_norm")
-    d = d.join(strength, ["team_id", "match_date"], "left")
-
-    probes = opponents_of(stats.select("match_id", "team_id", "is_home", "match_date").distinct(), fixtures)
-    opp = nearest_asof(probes, strength.select(F.col("team_id").alias("opponent_id"), "match_date", "strength_norm"),
-                       "opponent_id", "match_date", "strength_norm", "opponent_strength")
-    # Undated rows and rows without a home flag have an opponent too.
-    keys = ["match_id", "team_id", "is_home", "match_date"]
-    opp = opp.withColumnsRenamed({k: f"_{k}" for k in keys})
-    d = d.join(opp, functools.reduce(lambda a, b: a & b, [d[k].eqNullSafe(opp[f"_{k}"]) for k in keys]), "left") \
-        .drop(*[f"_{k}" for k in keys])
-
-    m = F.col("match_date")
-    d = d.select("*", cal.weekday(m).alias("weekday"), F.month(m).cast("int").alias("month"),
-                 cal.is_weekend(m).alias("is_weekend"), cal.tournament(m).alias("tournament"),
-                 F.coalesce(F.col("is_home"), F.lit(False)).cast("int").alias("home_advantage"))
-
+    keys = ["match_id", "team_id", "is_home", "match_date", "season_name"]
+    sides = nearest_asof(opponents_of(stats.select(*keys).distinct(), fixtures),
+                         strength.select(F.col("team_id").alias("opponent_id"), "match_date", "strength_norm"),
+                         "opponent_id", "match_date", "strength_norm", "opponent_strength")
+    sides = sides.join(strength, ["team_id", "match_date"], "left")
     outcome = match_outcome_of(fixtures).select(F.col("fixture_id").cast("string").alias("match_id"), "team_id",
                                                 F.col("outcome").alias("match_outcome"))
-    d = d.join(outcome, ["match_id", "team_id"], "left")
-
+    sides = sides.join(outcome, ["match_id", "team_id"], "left")
     if players is not None:
-        tot = squads.squad_totals(players.distinct()).select(
-            "team_id", season_key("season_name").alias("_season"), *SQUAD_COLUMNS)
-        d = d.withColumn("_season", season_key("season_name")).join(tot, ["team_id", "_season"], "left").drop("_season")
-    return d
+        totals = squads.squad_totals(players.distinct()).select("team_id", season_key("season_name").alias("_season"), *SQUAD_COLUMNS)
+        sides = sides.withColumn("_season", season_key("season_name")).join(totals, ["team_id", "_season"], "left").drop("_season")
+
+    # Undated rows and rows without a home flag have an opponent too, so nulls match.
+    sides = sides.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same_side = functools.reduce(lambda a, b: a & b, [rows[k].eqNullSafe(sides[f"_{k}"]) for k in keys])
+    m = F.col("match_date")
+    return rows.join(sides, same_side, "left").drop(*[f"_{k}" for k in keys]).select(
+        "*", cal.weekday(m).alias("weekday"), F.month(m).cast("int").alias("month"),
+        cal.is_weekend(m).alias("is_weekend"), cal.tournament(m).alias("tournament"),
+        F.coalesce(F.col("is_home"), F.lit(False)).cast("int").alias("home_advantage"))
 
 
 def build_engineered_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -91,7 +83,7 @@ def build_engineered_dataset(spark: SparkSession, data_dir: str, out_dir: str |
     players = read_table(spark, data_dir, "player_seasons") if with_squads else None
     out = engineered_dataset_of(stats, read_table(spark, data_dir, "fixtures"), players)
     path = output_path(spark, out_dir, "engineered")
-    out.write.mode("overwrite").partitionBy("season_name").parquet(path)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("season_name").parquet(path)
     return read_back(spark, path, out.schema)
 
 

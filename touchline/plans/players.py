@@ -7,7 +7,7 @@ repeated landings are removed with a distinct before aggregating.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.players import with_player_rates
@@ -373,20 +373,19 @@ def standardize(spark: SparkSession, data_dir: str, columns: list[str] | None =
     """Median-impute then z-score measures with the population deviation."""
     cols = columns or BASIC_MEASURES
     d = _players(spark, data_dir)
-    medians = d.agg(*[F.percentile(c, 0.5).alias(c) for c in cols])
-    filled = d.select("player_id", "season_id", "team_id",
-                      *[F.coalesce(F.col(c).cast("double"), medians.select(c).scalar()).alias(c) for c in cols])
-    moments = filled.agg(*[F.avg(c).alias(f"m_{c}") for c in cols],
-                         *[F.stddev_pop(c).alias(f"s_{c}") for c in cols])
-    out = filled
-    names = {"appearances": "z_appearances", "minutes_played": "z_minutes", "goals": "z_goals",
-             "assists": "z_assists"}
-    zs = []
-    for c in cols:
-        mean = moments.select(f"m_{c}").scalar()
-        sd = moments.select(f"s_{c}").scalar()
-        zs.append(((F.col(c) - mean) / F.when(sd == 0, F.lit(1.0)).otherwise(sd)).alias(names.get(c, f"z_{c}")))
-    return out.select("player_id", "season_id", "team_id", *zs)
+    medians = d.agg(F.struct(*[F.percentile(c, 0.5).alias(c) for c in cols])).scalar()
+    filled = d.withColumn("_medians", medians).select(
+        "player_id", "season_id", "team_id",
+        *[F.coalesce(F.col(c).cast("double"), F.col(f"_medians.{c}")).alias(c) for c in cols])
+    moments = filled.agg(F.struct(*[F.struct(F.avg(c).alias("mean"), F.stddev_pop(c).alias("deviation")).alias(c)
+                                    for c in cols])).scalar()
+    names = {"minutes_played": "z_minutes"}
+
+    def scaled(c: str) -> Column:
+        deviation = F.col(f"_moments.{c}.deviation")
+        return (F.col(c) - F.col(f"_moments.{c}.mean")) / F.when(deviation == 0, 1.0).otherwise(deviation)
+    return filled.withColumn("_moments", moments).select(
+        "player_id", "season_id", "team_id", *[scaled(c).alias(names.get(c, f"z_{c}")) for c in cols])
 
 
 STANDARDIZE_SQL = """

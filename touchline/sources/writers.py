@@ -44,7 +44,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if fmt == "csv":
         writer = writer.option("header", True)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.save(path)
 
 
