@@ -207,11 +207,26 @@ def test_elias_fano_finds_every_number():
 def test_quality_keeps_trusted_texts_and_drops_noise(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     found = quality.judge_quality(docs, labels).join(labels, "doc_id").toPandas()
-    kept = found.groupby("quality").kept.mean()
-    assert kept[1] > 0.97 and kept[0] < 0.3
+    trusted = (found.quality == 1) & (found.toxic == 0)
+    assert found[trusted].kept.mean() > 0.97 and found[found.quality == 0].kept.mean() < 0.3
     assert quality.judge_quality(documents(spark, [None, "", "ab", "abc"]), labels.limit(0)).where("kept").count() == 4
-    codes, bounds = quality.trigram_codes(pa.array(["abcd", None, "ab", "abc"]))
-    assert bounds.tolist() == [0, 2, 2, 2, 3] and codes[0] == codes[2]
+    runs, bounds = quality.character_runs(pa.array(["abcdé", None, "ab", "Abc", "日"]))
+    assert bounds.tolist() == [0, 5, 5, 7, 10, 13] and runs[2] == runs[9] and len(set(runs.tolist())) == 8
+
+
+def test_quality_rejects_toxic_words_in_normal_text(spark):
+    # Sentences and insults made up for this test.
+    rng = np.random.default_rng(4)
+    words = ["the", "river", "garden", "walks", "under", "morning", "light", "and", "brings", "water", "to", "every", "house"]
+    texts = [" ".join(rng.choice(words, 150)) for _ in range(400)]
+    for i in range(0, 400, 10):
+        own = texts[i].split()
+        own[20], own[70], own[120] = "idiot", "moron", "worthless"
+        texts[i] = " ".join(own)
+    labels = spark.createDataFrame([(i, 1, int(i % 10 == 0)) for i in range(0, 400) if i % 4], "doc_id long, quality int, toxic int")
+    found = quality.judge_quality(documents(spark, texts), labels).toPandas().set_index("doc_id").kept
+    toxic = found.index % 10 == 0
+    assert not found[toxic].any() and found[~toxic].mean() > 0.95
 
 
 FORMS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",

@@ -1,155 +1,171 @@
 """Text quality by an n-gram model of trusted text, with thresholds by language.
 
-A modified Kneser-Ney model over character classes learns from trusted texts. Its
-counts live in Spark tables; joins between them give discounts, continuation
-counts and back-off weights. There are ``CLASSES`` ** 3 trigrams at most, so the
-finished probabilities have a fixed size and travel to the tasks that score
-documents. A document is kept unless it is stranger than nearly all trusted texts of its language.
+A modified Kneser-Ney model of runs of ``RUN`` characters learns from trusted texts.
+Documents are dealt into blocks of a few megabytes. Each block names its distinct runs
+once; joins with the counts of all trusted text give every run its probability, and each
+block gets those of its own runs back. So neither the model nor a block has to fit
+more than one task, whatever the size of the corpus. A document is kept unless it is stranger
+than nearly all trusted texts of its language that the model has not learned from. Means of few
+characters wander more than those of many, so long texts are held to a narrower margin: a few
+strange words in an otherwise normal page stand out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.sizes import sent_if_small
-from touchline.llm.words import pieces, text_bytes
+from touchline.llm.words import text_bytes
 from touchline.session import scratch_path
 
-CLASSES = 96
-KEPT_SHARE = 0.99  # of the trusted texts of each language stay under its threshold
-_PIECE = 1 << 20
-
-
-def _character_classes() -> np.ndarray:
-    """Letters without case, one class for digits, one for blanks, each punctuation mark, and 33 for other bytes."""
-    table = np.zeros(256, np.int32)
-    marks = [c for c in range(33, 127) if not chr(c).isalnum()]
-    table[[ord(c) for c in "0123456789"]] = 1
-    for k in range(26):
-        table[[65 + k, 97 + k]] = 2 + k
-    table[marks] = 28 + np.arange(len(marks))
-    table[128:] = 28 + len(marks) + np.arange(128) % (CLASSES - 28 - len(marks))
+RUN = 5            # characters of a run; the last one is judged after the others
+BITS = 12          # of a character's number
+CHARACTERS = 2304  # numbers in use
+KEPT_SHARE = 0.99  # of the trusted texts of each language stay under their thresholds
+HELD_OUT = 5       # every so many trusted texts only set thresholds
+BLOCK_BYTES = 4 << 20
+
+
+def _folded() -> np.ndarray:
+    """Numbers of single bytes: letters without case, one for digits, one for blanks; 0 is left for what precedes a text."""
+    table = np.arange(256, dtype=np.int64)
+    table[:33] = 32
+    table[65:91] += 32
+    table[48:58] = 48
+    table[128:] += 2048
     return table
 
 
-_CLASS_OF = _character_classes()
+_NUMBER_OF = _folded()
 
 
-def trigram_codes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all runs of three characters in each text, and where each text's begin (n + 1 bounds)."""
-    data, offsets = text_bytes(column)
-    own = _CLASS_OF[data]
-    sizes = np.diff(offsets)
-    if len(own) < 3:
-        return np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    codes = (own[:-2] * CLASSES + own[1:-1]) * CLASSES + own[2:]
-    keep = np.ones(len(codes), bool)
-    for back in (1, 2):  # runs across two texts belong to neither
-        at = offsets[1:-1] - back
-        keep[at[(at >= 0) & (at < len(codes))]] = False
-    return codes[keep].astype(np.int64), np.concatenate(([0], np.cumsum(np.maximum(sizes - 2, 0))))
-
-
-def _discounted(counts: DataFrame, context: list[str]) -> DataFrame:
-    """Add each row's discounted share of its context and the context's back-off weight.
-
-    Entries seen once, twice, and more often give up D1, D2 and D3 (Chen and Goodman, 1999).
+def character_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The run that ends at each character, as one number, and where each text's begin (n + 1 bounds).
+
+    Characters of two UTF-8 bytes have their own number; longer ones count as their single bytes.
     """
+    data, offsets = text_bytes(column)
+    after = np.append(data[1:], 0)[:len(data)]
+    double = (data >= 0xC2) & (data < 0xE0) & (after & 0xC0 == 0x80)
+    own = np.where(double, (data & 31).astype(np.int64) << 6 | after & 63, _NUMBER_OF[data])
+    first = np.ones(len(data), bool)
+    first[1:] = ~double[:-1]
+    bounds = np.concatenate(([0], np.cumsum(first)))[offsets]
+    place = np.arange(bounds[-1]) + (RUN - 1) * np.repeat(np.arange(1, len(bounds)), np.diff(bounds))
+    padded = np.zeros(bounds[-1] + (RUN - 1) * (len(bounds) - 1), np.int64)
+    padded[place] = own[first]
+    runs = np.zeros(len(place), np.int64)
+    for back in range(RUN):
+        runs |= padded[place - back] << BITS * back
+    return runs, bounds
+
+
+def _count_runs(texts: pa.Table) -> pa.Table:
+    """Distinct runs of a block and how often its trusted texts hold each."""
+    runs, bounds = character_runs(texts["text"].combine_chunks())
+    coded = pa.array(runs).dictionary_encode()
+    trusted = np.repeat(texts["trusted"].to_numpy(), np.diff(bounds))
+    n = np.bincount(coded.indices.to_numpy()[trusted], minlength=len(coded.dictionary))
+    return pa.table({"block": pa.array(np.full(len(n), texts["block"][0].as_py())), "run": coded.dictionary, "n": pa.array(n)})
+
+
+def _score_block(texts: pa.Table, chances: pa.Table) -> pa.Table:
+    """Perplexity of each text of a block by the probabilities of the block's runs."""
+    runs, bounds = character_runs(texts["text"].combine_chunks())
+    at = pc.index_in(pa.array(runs), value_set=chances["run"].combine_chunks()).to_numpy()
+    total = np.concatenate(([0], np.cumsum(np.log10(chances["chance"].to_numpy())[at])))
+    n = np.diff(bounds)
+    mean = (total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(n, 1)
+    return pa.table({"doc_id": texts["doc_id"], "lang": texts["lang"], "n": n,
+                     "perplexity": pa.array(10.0 ** -mean, mask=n == 0)})
+
+
+def _discount(counts: DataFrame) -> Column:
+    """What runs seen once, twice, and more often give up for unseen ones (Chen and Goodman, 1999)."""
     ones = counts.agg(*(F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4))).first()
     n1, n2, n3, n4 = (max(1, x) for x in ones)
     y = n1 / (n1 + 2 * n2)
     d1, d2, d3 = (min(max(0.1, d), k) for d, k in
                   ((1 - 2 * y * n2 / n1, 1), (2 - 3 * y * n3 / n2, 2), (3 - 4 * y * n4 / n3, 3)))
-    discount = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
-    given = counts.withColumn("discount", discount)
-    totals = given.groupBy(*context).agg(F.sum("n").alias("total"), F.sum("discount").alias("given"))
-    return (given.join(totals, context) if context else given.join(F.broadcast(totals))).withColumns({
-        "own": (F.col("n") - F.col("discount")) / F.col("total"), "back_off": F.col("given") / F.col("total")})
-
-
-def learn_quality(trusted: DataFrame) -> np.ndarray:
-    """log10 probability of each character after its two predecessors, as a table over all trigram codes."""
-    spark = trusted.sparkSession
-
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES ** 3, np.int64)
-        for batch in batches:
-            for piece in pieces(batch, limit=_PIECE):
-                total += np.bincount(trigram_codes(piece["text"])[0], minlength=len(total))
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["code", "n"])
-
-    path = scratch_path(spark, "trigram-counts")
-    (trusted.select("text").mapInArrow(of, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-     .select(F.expr(f"code div {CLASSES ** 2}").alias("a"), F.expr(f"code div {CLASSES} % {CLASSES}").alias("b"),
-             F.expr(f"code % {CLASSES}").alias("c"), "n").write.parquet(path))
-    three = spark.read.parquet(path)
-    # Lower orders count in how many different contexts something occurs, not how often.
-    two = three.groupBy("b", "c").agg(F.count("*").alias("n"))
-    one = two.groupBy("c").agg(F.count("*").alias("n"))
-
-    first = np.full(CLASSES, 1 / CLASSES)
-    for r in _discounted(one, []).collect():  # at most CLASSES rows
-        first[r["c"]] = r["own"] + r["back_off"] / CLASSES
-    second, third = np.tile(first, (CLASSES, 1)), None
-    rows = _discounted(two, ["b"]).select("b", "c", "own", "back_off").toArrow().to_pydict()
-    b, c, own, back = (np.array(rows[k]) for k in ("b", "c", "own", "back_off"))
-    if len(b):
-        second[b] *= 0
-        weight = np.zeros(CLASSES)
-        weight[b] = back
-        second += weight[:, None] * first
-        second[b, c] += own
-    third = np.tile(second, (CLASSES, 1, 1))
-    rows = _discounted(three, ["a", "b"]).select("a", "b", "c", "own", "back_off").toArrow().to_pydict()
-    a, b, c, own, back = (np.array(rows[k]) for k in ("a", "b", "c", "own", "back_off"))
-    if len(a):
-        weight = np.ones((CLASSES, CLASSES))
-        weight[a, b] = back
-        third *= weight[:, :, None]
-        third[a, b, c] += own
-    return np.log10(np.maximum(third, 1e-12)).astype(np.float32).ravel()
+    return F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
+
+
+def run_chances(counts: DataFrame) -> DataFrame:
+    """Probability of each run's last character after the others: run, chance.
+
+    ``counts`` (run, n) holds seen runs and, with n = 0, others to be judged; a run may have several rows.
+    """
+    spark = counts.sparkSession
+    levels = []
+    own = counts.groupBy("run").agg(F.sum("n").alias("n"))
+    for length in range(RUN, 0, -1):
+        path = scratch_path(spark, f"runs-of-{length}")
+        own.write.parquet(path)
+        levels.append(spark.read.schema("run long, n long").parquet(path))
+        # Shorter runs count in how many different contexts they occur, not how often.
+        shorter = F.col("run").bitwiseAND((1 << BITS * (length - 1)) - 1)
+        own = levels[-1].groupBy(shorter.alias("run")).agg(F.count_if(F.col("n") > 0).alias("n"))
+
+    chances = None
+    for length, level in enumerate(reversed(levels), 1):
+        given = level.withColumns({"context": F.shiftright("run", BITS), "discount": _discount(level)})
+        totals = given.where("n > 0").groupBy("context").agg(F.sum("n").alias("total"), F.sum("discount").alias("given"))
+        joined = given.join(totals, "context", "left")
+        below = F.lit(1 / CHARACTERS)
+        if chances is not None:
+            shorter = F.col("run").bitwiseAND((1 << BITS * (length - 1)) - 1)
+            joined = joined.withColumn("shorter", shorter).join(chances.toDF("shorter", "below"), "shorter")
+            below = F.col("below")
+        chance = F.when(F.col("total").isNull(), below).otherwise(
+            (F.col("n") - F.col("discount") + F.col("given") * below) / F.col("total"))
+        chances = joined.select("run", chance.alias("chance"))
+    return chances
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Perplexity of every text against trusted text, and whether it is good enough to keep.
 
     Trusted are the documents with quality 1 and toxic 0 in ``labels`` (doc_id, quality, toxic). Returns doc_id, lang,
-    perplexity (null for texts under three bytes), threshold (the ``KEPT_SHARE``
-    quantile of the trusted texts in that language, or of all of them where the
-    language has none) and kept. Texts without a perplexity and all texts without any trusted text are kept. ``doc_id``
-    is unique and not null.
+    perplexity (null for empty texts), threshold and kept. A threshold is the median of the trusted texts in that
+    language plus a margin that shrinks with the root of the text's length and covers ``KEPT_SHARE`` of them; a language
+    with too few trusted texts takes that of all. Texts without a perplexity and all texts without any trusted text
+    are kept. ``doc_id`` is unique and not null.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "trusted")
-    labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct().write.parquet(path)
-    chosen = sent_if_small(spark.read.schema("doc_id long").parquet(path))
-    sent = spark.sparkContext.broadcast(learn_quality(docs.join(chosen, "doc_id", "left_semi")))
-
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch, limit=_PIECE):
-                codes, bounds = trigram_codes(piece["text"])
-                total = np.concatenate(([0], np.cumsum(sent.value[codes], dtype=np.float64)))
-                n = np.diff(bounds)
-                mean = (total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(n, 1)
-                yield pa.RecordBatch.from_arrays(
-                    [piece["doc_id"], piece["lang"], pa.array(10.0 ** -mean, mask=n == 0)],
-                    names=["doc_id", "lang", "perplexity"])
-
+    (labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
+     .withColumn("trusted", F.crc32(F.col("doc_id").cast("string")) % HELD_OUT > 0).write.parquet(path))
+    chosen = sent_if_small(spark.read.schema("doc_id long, trusted boolean").parquet(path))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text").join(chosen, "doc_id", "left")
+             .withColumns({"trusted": F.coalesce("trusted", F.lit(False)),
+                           "block": F.pmod(F.xxhash64("doc_id"), F.lit(size // BLOCK_BYTES + 1))}))
+
+    path = scratch_path(spark, "block-runs")
+    texts.groupBy("block").applyInArrow(_count_runs, "block long, run long, n long").write.parquet(path)
+    runs = spark.read.schema("block long, run long, n long").parquet(path)
+    chances = runs.select("block", "run").join(run_chances(runs.select("run", "n")), "run")
     path = scratch_path(spark, "perplexity")
-    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text")
-     .mapInArrow(of, "doc_id long, lang string, perplexity double").write.parquet(path))
+    (texts.groupBy("block").cogroup(chances.groupBy("block"))
+     .applyInArrow(_score_block, "doc_id long, lang string, n long, perplexity double").write.parquet(path))
     scored = spark.read.parquet(path)
-    known = scored.join(chosen, "doc_id", "left_semi")
-    quantile = F.percentile_approx("perplexity", F.lit(KEPT_SHARE), F.lit(10000)).alias("threshold")
-    by_lang = known.where("lang is not null").groupBy("lang").agg(quantile)
-    overall = known.agg(quantile).first()[0]
-    joined = scored.join(sent_if_small(by_lang), "lang", "left").withColumn("threshold", F.coalesce("threshold", F.lit(overall).cast("double")))
-    return joined.select("doc_id", "lang", "perplexity", "threshold",
-                         F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("kept"))
+
+    known = scored.join(chosen, "doc_id").where("perplexity is not null")
+    unseen = known.where("not trusted")
+    known = (known if unseen.isEmpty() else unseen).withColumn("own", F.log10("perplexity"))
+    middle = F.percentile_approx("own", F.lit(0.5), F.lit(10000))
+    middles = known.where("lang is not null").groupBy("lang").agg(middle.alias("middle"))
+    any_middle = F.lit(known.agg(middle).first()[0]).cast("double")
+    strange = known.join(middles, "lang", "left").withColumn(
+        "strange", (F.col("own") - F.coalesce("middle", any_middle)) * F.sqrt("n"))
+    margin = F.percentile_approx("strange", F.lit(KEPT_SHARE), F.lit(10000))
+    enough = F.count("*") >= round(1 / (1 - KEPT_SHARE))
+    margins = strange.where("lang is not null").groupBy("lang").agg(F.first("middle").alias("middle"), F.when(enough, margin).alias("margin"))
+    any_margin = F.lit(strange.agg(margin).first()[0]).cast("double")
+    threshold = F.pow(F.lit(10.0), F.coalesce("middle", any_middle) + F.coalesce("margin", any_margin) / F.sqrt("n"))
+    return scored.join(sent_if_small(margins), "lang", "left").withColumn("threshold", threshold).select(
+        "doc_id", "lang", "perplexity", "threshold", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("kept"))
