@@ -264,6 +264,16 @@ def test_contexts_discover_unseen_numbers_and_masking(spark):
     assert masked[0]["n_chars"] == len(masked[0]["text"]) and masked[41]["text"] == texts[41] and masked[42]["text"] is None
 
 
+def test_discovered_numbers_lead_to_further_contexts(spark):
+    # Phone numbers made up for this test. Only "tel:" precedes the fixed form, after varying words.
+    texts = [f"w{chr(97 + i)} tel: +1 555 010 {i:04d} today" for i in range(26)]
+    texts += [f"x{chr(97 + i)} tel: 555 010 {i:04d} today" for i in range(5)]
+    texts += [f"reach us under 555 010 {i:04d} today" for i in range(5)] + ["reach us under 555 010 7777 today", "it is 555 010 8888 long"]
+    texts += [f"y{chr(97 + i)} the +1 555 020 {i:04d} of the day and the night" for i in range(26)] + ["the 555 020 9999 of the day"]
+    found = [r["learned"] for r in personal_data.find_personal_data(documents(spark, texts)).sort("doc_id").collect()]
+    assert [[s["kind"] for s in own] for own in found] == [[]] * 26 + [["phone"]] * 11 + [[]] * 28
+
+
 def test_pipeline_keeps_one_of_each_group(spark, sf0001):
     import corpus_pipeline
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")

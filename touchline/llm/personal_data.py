@@ -1,11 +1,11 @@
 """Find and mask personal data: fixed forms first, then contexts learned from them.
 
 E-mail addresses, IP addresses, payment cards and phone numbers with a fixed
-form are the seeds. The words before them become lexical patterns. Patterns and
-the strings they precede form a graph; a pattern is as good as the strings
-it finds, a string is as good as its best pattern. After a few rounds, patterns
-that almost only precede personal data also claim the number-like or
-address-like strings that no fixed form covers.
+form are the seeds. The last word and the last two words before a string are its
+patterns. A pattern that almost only precedes known personal data also claims the
+number-like or address-like strings that no fixed form covers. In the next round these
+count as known wherever they follow other words, so they lead to further patterns.
+A single word, such as "tel:", must also stand before such strings nearly wherever it occurs; "the" does not.
 
 Everything is built from Spark's own functions. Regular expressions use possessive
 repetition, so very long texts need neither deep recursion nor repeated scans.
@@ -36,8 +36,8 @@ HINTS = {
 }
 OCTETS = r"^0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 CONTEXT = 60        # characters before a string in which its context words are sought
-ROUNDS = 3          # of scoring patterns by strings and strings by patterns
-SUPPORT = 5         # different seeds that a pattern must precede
+ROUNDS = 3          # of accepting patterns by known strings and strings by accepted patterns
+SUPPORT = 5         # different known strings that a pattern must precede
 CONFIDENCE = 0.8    # share of personal data among all that a pattern precedes
 
 
@@ -85,41 +85,60 @@ def find_form(text: Column, kind: str) -> Column:
     return F.when(text.rlike(HINTS[kind]), F.filter(spans, lambda s: _holds(kind, s["text"]))).otherwise(nothing)
 
 
-def _learned_spans(found: DataFrame) -> DataFrame:
+def _common_words(strings: DataFrame, docs: DataFrame) -> DataFrame:
+    """Single words among the patterns that mostly precede other things than the found strings: pattern."""
+    spark = docs.sparkSession
+    path = scratch_path(spark, "single-words")
+    (strings.where(~F.col("pattern").rlike(r"\s")).groupBy("pattern").agg(F.count("*").alias("used")).write.parquet(path))
+    single = spark.read.schema("pattern string, used long").parquet(path)
+    every = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("pattern")).groupBy("pattern").agg(F.count("*").alias("all"))
+    return single.join(every, "pattern").where(F.col("used") < CONFIDENCE * F.col("all")).select("pattern")
+
+
+def _learned_spans(found: DataFrame, docs: DataFrame) -> DataFrame:
     """Strings without a fixed form that good patterns precede: id, kind, start, end."""
     spark = found.sparkSession
-    # The last two words before a string, without digits, are its pattern.
-    context = F.lower(F.regexp_extract("span.before", r"(\S+\s+\S+)\s*$", 1))
+    # Words with digits are no pattern.
+    contexts = F.array_distinct(F.array(*(F.lower(F.regexp_extract("span.before", form, 1))
+                                          for form in (r"(\S+)\s+$", r"(\S+\s+\S+)\s*$"))))
+    patterns = F.filter(contexts, lambda c: (c != "") & ~c.rlike("[0-9]"))
     seeds = functools.reduce(DataFrame.union, [
         found.select("id", F.lit(kind).alias("kind"), F.explode(kind).alias("span")) for kind in KINDS])
     overlaps = functools.reduce(lambda a, b: a | b, [
         F.exists(F.col(kind), lambda s: (s["start"] < F.col("span.end")) & (F.col("span.start") < s["end"]))
         for kind in KINDS])
     others = found.select("id", *KINDS, F.explode("loose").alias("span")).where(~overlaps)
-    strings = (seeds.select("id", "kind", "span", context.alias("pattern"))
-               .unionByName(others.select("id", F.lit(None).cast("string").alias("kind"), "span", context.alias("pattern")))
-               .where(~F.col("pattern").rlike("[0-9]") & (F.col("pattern") != "")))
+    strings = (seeds.select("id", "kind", "span", F.explode(patterns).alias("pattern"))
+               .unionByName(others.select("id", F.lit(None).cast("string").alias("kind"), "span", F.explode(patterns).alias("pattern"))))
     path = scratch_path(spark, "identifiers")
     strings.select("id", "kind", "span.start", "span.end", "span.text", "pattern").write.parquet(path)
     strings = spark.read.schema("id long, kind string, start long, end long, text string, pattern string").parquet(path)
 
-    edges = strings.groupBy("pattern", "text").agg(F.max("kind").alias("kind"))
-    kinds = (edges.where("kind is not null").groupBy("pattern", "kind").count()
-             .groupBy("pattern").agg(F.max_by("kind", F.struct("count", "kind")).alias("kind"),
-                                     F.sum("count").alias("seeds")).where(F.col("seeds") >= SUPPORT))
-    edges = edges.select("pattern", "text", F.col("kind").isNotNull().alias("seed")).join(kinds, "pattern")
-    edges = edges.withColumn("score", F.col("seed").cast("double"))
+    if strings.where("kind is null").isEmpty():
+        return strings.select("id", "start", "end", "kind").limit(0)
+    path = scratch_path(spark, "pattern-strings")
+    (strings.join(_common_words(strings, docs), "pattern", "left_anti").groupBy("pattern", "text").agg(F.max("kind").alias("kind"))
+     .withColumn("word", F.regexp_extract("pattern", r"(\S+)$", 1)).write.parquet(path))
+    edges = spark.read.schema("pattern string, text string, kind string, word string").parquet(path)
+    known, accepted = edges, 0
     for _ in range(ROUNDS):
-        patterns = edges.groupBy("pattern").agg(F.avg("score").alias("confidence"))
-        best = (edges.join(patterns, "pattern").groupBy("text")
-                .agg(F.when(F.max("seed"), 1.0).otherwise(F.max("confidence")).alias("score")))
-        path = scratch_path(spark, "pattern-scores")
-        edges.drop("score").join(best, "text").write.parquet(path)
-        edges = spark.read.parquet(path)
-    good = (edges.groupBy("pattern").agg(F.avg("score").alias("confidence"), F.first("kind").alias("kind"),
-                                         F.avg(F.col("seed").cast("double")).alias("seeded"))
-            .where((F.col("confidence") >= CONFIDENCE) & (F.col("seeded") >= CONFIDENCE)).select("pattern", "kind"))
-    return (strings.where("kind is null").drop("kind").join(good, "pattern").select("id", "kind", "start", "end").distinct())
+        path = scratch_path(spark, "accepted-patterns")
+        (known.groupBy("pattern", "kind").agg(F.count("*").alias("n")).groupBy("pattern")
+         .agg(F.max_by("kind", F.when(F.col("kind").isNotNull(), F.struct("n", "kind"))).alias("kind"),
+              F.sum(F.when(F.col("kind").isNotNull(), F.col("n"))).alias("known"), F.sum("n").alias("all"))
+         .where((F.col("known") >= SUPPORT) & (F.col("known") >= CONFIDENCE * F.col("all"))).select("pattern", "kind").write.parquet(path))
+        good = spark.read.schema("pattern string, kind string").parquet(path)
+        before, accepted = accepted, good.count()
+        if accepted == before:
+            break
+        # A string counts as known for a pattern only by patterns that end in another word, so none confirms itself.
+        by = F.struct("word", "found")
+        reached = (edges.where("kind is null").join(good.toDF("pattern", "found"), "pattern")
+                   .groupBy("text").agg(F.min(by).alias("low"), F.max(by).alias("high")))
+        other = F.when(F.col("low.word") != F.col("word"), F.col("low.found")).when(F.col("high.word") != F.col("word"), F.col("high.found"))
+        known = edges.join(reached, "text", "left").select("pattern", F.coalesce("kind", other).alias("kind"))
+    return (strings.where("kind is null").drop("kind").join(good, "pattern").groupBy("id", "start", "end")
+            .agg(F.min("kind").alias("kind")).select("id", "kind", "start", "end"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -134,7 +153,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     docs.select(F.col("doc_id").cast("long").alias("id"),
                 *(find_form(F.coalesce("text", F.lit("")), kind).alias(kind) for kind in FORMS)).write.parquet(path)
     found = spark.read.parquet(path)
-    learned = _learned_spans(found).groupBy("id").agg(
+    learned = _learned_spans(found, docs).groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("learned"))
     nothing = F.lit([]).cast("array<struct<kind:string,start:long,end:long>>")
     return found.join(learned, "id", "left").select(
