@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import byte_bpe, decontamination, language_id, near_duplicates, personal_data, quality
-from touchline.llm import sharding, token_files, vector_search, word_model
+from touchline.llm import byte_bpe, collocations, decontamination, language_id, near_duplicates, periodic_runs, personal_data
+from touchline.llm import quality, repeated_lines, sharding, token_files, vector_search, word_model
 from touchline.session import scratch_path
 
 SHARDS = 40
@@ -112,3 +112,30 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.flatten(F.array(*(numbered(name, F.lit(k)) for k, name in enumerate(kinds, 1))))
     return found.select("doc_id", *(F.size(k).cast("long").alias(f"n_{k}") for k in kinds),
                         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.concat(base, numbered("learned"))).alias("spans"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Self-repeating passages of every document: their number, the one with most periods, and checksums of all and of the rest."""
+    def better(best: Column, run: Column) -> Column:
+        # Runs come by start and period, so the first one stays on ties. Whole numbers keep the comparison exact.
+        return F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+
+    found = periodic_runs.find_periodic_runs(docs)
+    lines = F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    nothing = F.lit(None).cast("struct<start:long,length:long,period:long>")
+    return (found.withColumn("best", F.aggregate("runs", nothing, better))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                    F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that ten documents share, as a checksum."""
+    docs = table(spark, data_dir, "documents")
+    kept = repeated_lines.drop_lines(docs, repeated_lines.find_repeated_lines(docs))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two thousand phrases of each language whose words most belong together."""
+    return collocations.find_collocations(table(spark, data_dir, "documents"))
