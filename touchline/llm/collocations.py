@@ -29,7 +29,7 @@ INSIDE_PERCENT = 100  # of a phrase's occurrences inside one longer phrase that
 TOP = 2000
 NO_LANGUAGE = "und"
 FILTER_BITS = 28      # the filter's numbers have at most so many bits, so it takes 32 MB at most
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 _BREAKS = ".,;:!?\n\v\f\r"
 _PHRASE_WORDS = byte_classes(" \t" + _BREAKS)
@@ -64,9 +64,13 @@ class NGrams:
         codes = langs.dictionary_encode()
         names = [hashlib.blake2b(name.encode(), digest_size=8).digest() for name in codes.dictionary.to_pylist()]
         self.lang = np.frombuffer(b"".join(names), np.uint64)[codes.indices.to_numpy()][self.text]
-        self.sums = [_polynomial(self.words.hashes, base) for base in _BASES]
+        self.sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
     def _hashes(self, which: int, width: int, at: np.ndarray) -> np.ndarray:
+        if width == 0:
+            return mix(self.lang[at])
+        if which not in self.sums:
+            self.sums[which] = _polynomial(self.words.hashes, _BASES[which])
         sums, back = self.sums[which]
         return mix((sums[at + width] - sums[at]) * back[at] + self.lang[at] * np.uint64(2 * width + 1))
 
