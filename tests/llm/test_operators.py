@@ -246,7 +246,8 @@ def holds(kind: str, match: str) -> bool:
 def test_personal_data_equals_brute_force(spark):
     # Addresses and numbers made up for this test.
     texts = ["x@y.z.w..a@b.c", "a@b.c.._x@y.z", "1.2.3.4.5.6.7.8 999.1.1.1", "+1 (555) 123-4567. +123", "\U0001F600 a@b.cc 1.2.3.4",
-             "4111 1111 1111 1111", "0 4111 1111 1111 1111", "4111-1111-1111-1111- 4111  1111", "1" * 40, "5" * 3000, "a" * 3000 + "@b.c", None, ""]
+             "4111 1111 1111 1111", "0 4111 1111 1111 1111", "4111-1111-1111-1111- 4111  1111", "1" * 40, "5" * 3000, "a" * 3000 + "@b.c", None, "",
+             "10.0.0.1 0.0.0.0, 127.0.0.1 192.168.0.10 000.00.1.0255 1.2.3.256 1.2.3.00300 00010.1.1.1"]
     for r in personal_data.find_personal_data(documents(spark, texts)).collect():
         for kind, form in FORMS.items():
             expected = [m.span() for m in re.finditer(form, texts[r["doc_id"]] or "") if holds(kind, m.group())]
@@ -264,6 +265,17 @@ def test_contexts_discover_unseen_numbers_and_masking(spark):
     assert masked[0]["n_chars"] == len(masked[0]["text"]) and masked[41]["text"] == texts[41] and masked[42]["text"] is None
 
 
+def test_masking_keeps_repeated_rows_and_clashing_columns(spark):
+    # Addresses made up for this test.
+    rows = [(1, "to a@b.cc", 5, "x"), (1, "to a@b.cc", 5, "y"), (1, "10.0.0.1 up", 6, "z"), (None, "a@b.cc", 7, None), (2, None, None, "v")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id long, _text string").withColumn("spans", F.lit(3)).withColumn("id", F.lit(4))
+    masked = personal_data.mask_personal_data(docs)
+    assert masked.columns == docs.columns
+    assert Counter(map(tuple, masked.collect())) == Counter([
+        (1, "to [email]", 5, "x", 3, 4), (1, "to [email]", 5, "y", 3, 4), (1, "[ip] up", 6, "z", 3, 4), (None, "[email]", 7, None, 3, 4),
+        (2, None, None, "v", 3, 4)])
+
+
 def test_discovered_numbers_lead_to_further_contexts(spark):
     # Phone numbers made up for this test. Only "tel:" precedes the fixed form, after varying words.
     texts = [f"w{chr(97 + i)} tel: +1 555 010 {i:04d} today" for i in range(26)]

@@ -34,11 +34,16 @@ HINTS = {
     "email": r"@[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){12}",
     "phone": r"\+[0-9]", "loose": r"@[0-9A-Za-z]|[0-9](?:[\x20().-]{0,2}[0-9]){6}",
 }
-OCTETS = r"^0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
+OCTETS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 CONTEXT = 60        # characters before a string in which its context words are sought
-ROUNDS = 3          # of accepting patterns by known strings and strings by accepted patterns
 SUPPORT = 5         # different known strings that a pattern must precede
 CONFIDENCE = 0.8    # share of personal data among all that a pattern precedes
+_ID = "struct<doc:long,version:long>"  # tells rows apart that share an id; the text's checksum is its version
+
+
+def _row_key(row: str = "") -> Column:
+    return F.struct(F.coalesce(F.col(f"{row}doc_id").cast("long"), F.lit(-2**63)).alias("doc"),
+                    F.crc32(F.coalesce(F.col(f"{row}text"), F.lit(""))).alias("version"))
 
 
 def _digits(text: Column) -> Column:
@@ -112,7 +117,7 @@ def _learned_spans(found: DataFrame, docs: DataFrame) -> DataFrame:
                .unionByName(others.select("id", F.lit(None).cast("string").alias("kind"), "span", F.explode(patterns).alias("pattern"))))
     path = scratch_path(spark, "identifiers")
     strings.select("id", "kind", "span.start", "span.end", "span.text", "pattern").write.parquet(path)
-    strings = spark.read.schema("id long, kind string, start long, end long, text string, pattern string").parquet(path)
+    strings = spark.read.schema(f"id {_ID}, kind string, start long, end long, text string, pattern string").parquet(path)
 
     if strings.where("kind is null").isEmpty():
         return strings.select("id", "start", "end", "kind").limit(0)
@@ -120,17 +125,19 @@ def _learned_spans(found: DataFrame, docs: DataFrame) -> DataFrame:
     (strings.join(_common_words(strings, docs), "pattern", "left_anti").groupBy("pattern", "text").agg(F.max("kind").alias("kind"))
      .withColumn("word", F.regexp_extract("pattern", r"(\S+)$", 1)).write.parquet(path))
     edges = spark.read.schema("pattern string, text string, kind string, word string").parquet(path)
-    known, accepted = edges, 0
-    for _ in range(ROUNDS):
+    known, good = edges, spark.createDataFrame([], "pattern string, kind string")
+    while True:
+        more = (known.groupBy("pattern", "kind").agg(F.count("*").alias("n")).groupBy("pattern")
+                .agg(F.max_by("kind", F.when(F.col("kind").isNotNull(), F.struct("n", "kind"))).alias("kind"),
+                     F.sum(F.when(F.col("kind").isNotNull(), F.col("n"))).alias("known"), F.sum("n").alias("all"))
+                .where((F.col("known") >= SUPPORT) & (F.col("known") >= CONFIDENCE * F.col("all"))).select("pattern", "kind")
+                .join(good, "pattern", "left_anti"))
         path = scratch_path(spark, "accepted-patterns")
-        (known.groupBy("pattern", "kind").agg(F.count("*").alias("n")).groupBy("pattern")
-         .agg(F.max_by("kind", F.when(F.col("kind").isNotNull(), F.struct("n", "kind"))).alias("kind"),
-              F.sum(F.when(F.col("kind").isNotNull(), F.col("n"))).alias("known"), F.sum("n").alias("all"))
-         .where((F.col("known") >= SUPPORT) & (F.col("known") >= CONFIDENCE * F.col("all"))).select("pattern", "kind").write.parquet(path))
-        good = spark.read.schema("pattern string, kind string").parquet(path)
-        before, accepted = accepted, good.count()
-        if accepted == before:
+        more.write.parquet(path)
+        more = spark.read.schema("pattern string, kind string").parquet(path)
+        if more.isEmpty():
             break
+        good = good.union(more)  # accepted patterns stay, so the rounds come to an end
         # A string counts as known for a pattern only by patterns that end in another word, so none confirms itself.
         by = F.struct("word", "found")
         reached = (edges.where("kind is null").join(good.toDF("pattern", "found"), "pattern")
@@ -141,27 +148,31 @@ def _learned_spans(found: DataFrame, docs: DataFrame) -> DataFrame:
             .agg(F.min("kind").alias("kind")).select("id", "kind", "start", "end"))
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Personal data of every text: doc_id, one array of (start, end) per fixed form, and ``learned`` (kind, start, end).
-
-    The arrays are named email, ip, card and phone. Positions count characters
-    from 0, ends are exclusive. Null and empty texts have none. ``doc_id`` is a whole number,
-    unique and not null; rows that share an id share their learned spans.
-    """
+def _spans(docs: DataFrame) -> DataFrame:
+    """The spans of each row of ``docs``, under its key: id, one array for each fixed form, and learned."""
     spark = docs.sparkSession
     path = scratch_path(spark, "personal-data")
-    docs.select(F.col("doc_id").cast("long").alias("id"),
+    docs.select(_row_key().alias("id"),
                 *(find_form(F.coalesce("text", F.lit("")), kind).alias(kind) for kind in FORMS)).write.parquet(path)
     found = spark.read.parquet(path)
     learned = _learned_spans(found, docs).groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("learned"))
     nothing = F.lit([]).cast("array<struct<kind:string,start:long,end:long>>")
     return found.join(learned, "id", "left").select(
-        F.col("id").alias("doc_id"),
-        *(F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias(kind) for kind in KINDS),
+        "id", *(F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias(kind) for kind in KINDS),
         F.coalesce("learned", nothing).alias("learned"))
 
 
+def find_personal_data(docs: DataFrame) -> DataFrame:
+    """Personal data of every text: doc_id, one array of (start, end) per fixed form, and ``learned`` (kind, start, end).
+
+    The arrays are named email, ip, card and phone. Positions count characters
+    from 0, ends are exclusive. Null and empty texts have none. Patterns are learned until no text yields
+    another one. ``doc_id`` is a whole number; rows may share one or have none, each gets its own text's spans.
+    """
+    return _spans(docs).select(F.nullif("id.doc", F.lit(-2**63)).alias("doc_id"), *KINDS, "learned")
+
+
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """Replace every span of personal data by its kind in brackets; all columns and rows stay, n_chars follows the text."""
     def named(spans: str, kind: Column | None = None) -> Column:
@@ -169,20 +180,22 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
                                                      (s["kind"] if kind is None else kind).alias("kind")))
 
     every = F.flatten(F.array(*(named(kind, F.lit(kind)) for kind in KINDS), named("learned")))
-    found = (find_personal_data(docs).select(F.col("doc_id").alias("_id"), F.sort_array(every).alias("_spans"))
-             .where("size(_spans) > 0"))
+    found = _spans(docs).select("id", F.sort_array(every).alias("spans")).where("size(spans) > 0").dropDuplicates(["id"])
+    text = F.col("row.text")
 
     def cut(state: Column, span: Column) -> Column:
         # A span inside or across the last one only moves the place where the text goes on.
-        fresh = F.concat(state["text"], F.substring("text", state["at"].cast("int") + 1, (span["start"] - state["at"]).cast("int")),
+        fresh = F.concat(state["text"], F.substring(text, state["at"].cast("int") + 1, (span["start"] - state["at"]).cast("int")),
                          F.lit("["), span["kind"], F.lit("]"))
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
                         F.when(span["start"] >= state["at"], fresh).otherwise(state["text"]).alias("text"))
 
-    state = F.aggregate("_spans", F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text")), cut)
-    masked = F.concat(state["text"], F.substring("text", state["at"].cast("int") + 1, F.length("text")))
-    joined = (docs.join(found, docs["doc_id"] == found["_id"], "left")
-              .withColumn("_text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked)))
-    changed = {"text": F.col("_text"), "n_chars": F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("_text").cast("long"))
+    state = F.aggregate("spans", F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text")), cut)
+    masked = F.concat(state["text"], F.substring(text, state["at"].cast("int") + 1, F.length(text)))
+    # The documents' columns stay inside one, so none can clash with the spans'.
+    joined = (docs.select(F.struct("*").alias("row")).withColumn("id", _row_key("row.")).join(found, "id", "left")
+              .select("row", F.when(F.col("spans").isNull(), text).otherwise(masked).alias("masked"), F.col("spans").isNull().alias("same")))
+    changed = {"text": F.col("masked"),
+               "n_chars": F.when(F.col("same"), F.col("row.n_chars")).otherwise(F.length("masked").cast("long"))
                if "n_chars" in docs.columns else None}
-    return joined.select(*(changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns))
+    return joined.select(*(changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns))
