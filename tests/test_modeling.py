@@ -11,7 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from touchline.ml import boosting
+from touchline.ml import boosting, joint_trees
+from touchline.ml import models as zoo
 from touchline.ml.transformers import RandomFourierFeatures, RandomReLUFeatures
 from touchline.plans import modeling as M
 
@@ -131,14 +132,15 @@ def test_residual_diagnostics_follow_their_formulas(spark, sf0001, fitted, regre
 
 
 def test_train_and_select_reports_and_saves_its_winner(spark, sf0001, tmp_path):
-    row = M.train_and_select(spark, sf0001, out_dir=str(tmp_path)).first()
+    small = {"trees": (20, 40), "rates": (0.1,), "depths": (3, 4), "min_splits": (2,)}
+    row = M.train_and_select(spark, sf0001, out_dir=str(tmp_path), tuning=small).first()
     root = f"{tmp_path}/train_and_select_regression"
     metrics = {r["model"]: r["r2"] for r in spark.read.parquet(f"{root}/metrics").collect()}
     assert row["problem"] == "regression" and row["metric"] == pytest.approx(metrics[row["best_model"]])
     assert row["metric"] == pytest.approx(max(metrics.values()))
     saved = {r["model"]: r for r in spark.read.json(f"{root}/manifest").collect()}
     assert set(saved) == set(metrics) and set(M.SQUAD_MEASURES) < set(saved[row["best_model"]]["features"])
-    assert row["models_trained"] == len(metrics) + (3 * 4 + 1 if row["best_model"] == "gbt" else 0)
+    assert row["models_trained"] == len(metrics) + (4 * 4 if row["best_model"] == "gbt" else 0)
 
 
 def test_grid_search_scores_every_candidate(spark, fitted):
@@ -149,8 +151,87 @@ def test_grid_search_scores_every_candidate(spark, fitted):
     assert sum(r["best"] for r in grid) == 1
     best = [r for r in grid if r["best"]][0]
     assert best["mean_r2"] == max(r["mean_r2"] for r in grid)
-    from pyspark.ml.regression import GBTRegressionModel
-    assert GBTRegressionModel.load(out).getNumTrees == best["trees"]
+    assert len(joint_trees.BoostedTrees.load(spark, out).trees) == best["trees"]
+
+
+def _grown_alone(x, y, fold, setting, n_trees):
+    """Boosted trees by their definition: one ensemble, one node after the other, all cuts tried on every feature."""
+    takes = fold != setting.held_out
+    scores = np.full(len(y), y[takes].mean())
+
+    def fit(rows, left, depth):
+        own = rows[takes[rows]]
+        error = y[own] - scores[own]
+        best = (1e-9, None)
+        if depth and len(own) >= setting.min_split:
+            for j in range(x.shape[1]):
+                for cut in np.unique(x[own, j])[:-1]:
+                    side = x[own, j] <= cut
+                    gain = error[side].sum() ** 2 / side.sum() + error[~side].sum() ** 2 / (~side).sum() - error.sum() ** 2 / len(own)
+                    if gain > best[0] + 1e-9:
+                        best = (gain, (j, cut))
+        if best[1] is None:
+            left[rows] = error.mean()
+            return
+        side = x[rows, best[1][0]] <= best[1][1]
+        fit(rows[side], left, depth - 1)
+        fit(rows[~side], left, depth - 1)
+    for _ in range(n_trees):
+        step = np.zeros(len(y))
+        fit(np.arange(len(y)), step, setting.depth)
+        scores += setting.rate * step
+    return scores
+
+
+@pytest.mark.parametrize("block_rows", [10_000, 40])
+def test_trees_grown_together_equal_trees_grown_alone(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(joint_trees, "BLOCK_ROWS", block_rows)
+    rng = np.random.default_rng(6)
+    x = rng.integers(0, 12, (150, 3)).astype(float)
+    y = np.sin(x[:, 0]) + x[:, 1] * 0.2 + rng.normal(0, 0.1, 150)
+    fold = np.arange(150) % 3
+    rows = spark.createDataFrame([(Vectors.dense(a), float(b), int(c)) for a, b, c in zip(x, y, fold)], ["features", "label", "fold"])
+    settings = [joint_trees.Setting(0.3, 2, 2), joint_trees.Setting(0.1, 4, 9), joint_trees.Setting(0.3, 3, 5, 1.0, 1), joint_trees.Setting(0.2, 1)]
+    grown = joint_trees.grow(rows, settings, 6, judged=(6,))
+    for i, setting in enumerate(settings):
+        alone = _grown_alone(x, y, fold, setting, 6)
+        found = [r[0] for r in grown.model(i, 6).transform(rows).select("prediction").collect()]
+        assert np.allclose(found, alone, atol=1e-4)
+    held, missed = fold == 1, y - _grown_alone(x, y, fold, settings[2], 6)
+    assert grown.r2[6][2] == pytest.approx(1 - (missed[held] ** 2).mean() / y[held].var(), abs=1e-4)
+
+
+def test_boosted_classes_learn_and_every_model_reloads(spark, tmp_path):
+    df = _planted(spark).select("x1", "x2", "label", F.when(F.col("y") > 1.5, "test").otherwise("train").alias("split"))
+    df = df.withColumn("split", F.when(F.rand(4) < 0.7, "train").otherwise("test"))
+    prep = zoo.prepare(df, ["x1", "x2"])
+    models = zoo.fit_all(prep, zoo.classifiers(2, prep.imputed, adaboost_rounds=5), ["logistic", "kernel", "forest", "gbt", "adaboost"])
+    zoo.save_models(spark, models, prep, str(tmp_path), "classification")
+    preprocessing, loaded = zoo.load_models(spark, str(tmp_path))
+    assert list(loaded) == list(models)
+    rows = preprocessing.transform(df.filter("split = 'test'"))
+    for name, model in loaded.items():
+        again = model.transform(rows).select("prediction", "probability").collect()
+        assert again == models[name].transform(prep.test).select("prediction", "probability").collect(), name
+    right = loaded["gbt"].transform(rows).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    assert right > 0.95
+
+
+def test_a_curve_is_flagged_where_a_line_misses_it(spark):
+    x = np.linspace(0, 4, 200)
+    rows = [("line", float(a * a), float(4 * a - 2)) for a in x] + [("curve", float(a * a + (-1) ** i * 0.1), float(a * a)) for i, a in enumerate(x)]
+    rows += [("flat", 1.0, 1.0), ("flat", 2.0, 1.0), ("single", 1.0, 2.0)]
+    found = {r["model"]: r for r in M.nonlinearity_of(spark.createDataFrame(rows, "model string, label double, prediction double")).collect()}
+    line = np.array([(y, p) for m, y, p in rows if m == "line"]).T
+    assert found["line"]["corr_squared"] == pytest.approx(np.corrcoef(line[1], (line[0] - line[1]) ** 2)[0, 1])
+    assert not found["curve"]["nonlinear"] and found["flat"]["corr_squared"] is None and not found["single"]["nonlinear"]
+
+
+def test_nonlinearity_check_covers_every_model(spark, sf0001, fitted, tmp_path):
+    found = {r["model"]: r for r in M.nonlinearity_check(spark, sf0001, out_dir=str(tmp_path), run=fitted).collect()}
+    assert set(found) == {*fitted.models, "linear"}
+    scores = fitted.scores.set_index("model")["r2"]
+    assert all(found[name]["r2"] == pytest.approx(scores[name]) for name in fitted.models)
 
 
 def test_score_fixtures_gives_a_label_or_an_error(spark, sf0001):

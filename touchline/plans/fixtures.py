@@ -199,6 +199,21 @@ SELECT fixture_id, season_id, kickoff, tournament, matchday,
 FROM m"""
 MATCHDAY_NUMBERS_SQL = SQL_MATCHDAYS
 
+
+def phase_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean win percentage of the teams in the regular season and in the playoffs, by statistic location."""
+    wins = read_table(spark, data_dir, "team_match_stats").filter(F.col("statistic_type") == "Team Wins_percentage").distinct()
+    phases = matchdays_of(_fixtures(spark, data_dir)).select(F.col("fixture_id").cast("string").alias("match_id"), "phase")
+    return wins.join(phases, "match_id").groupBy("phase", "statistic_location").agg(
+        F.count("value").alias("value_count"), F.avg("value").alias("mean_win_pct"))
+
+
+PHASE_EFFECTS_SQL = f"""
+WITH w AS (SELECT DISTINCT * FROM team_match_stats WHERE statistic_type = 'Team Wins_percentage')
+SELECT phase, statistic_location, count(value) AS value_count, avg(value) AS mean_win_pct
+FROM w JOIN ({SQL_MATCHDAYS}) m ON w.match_id = CAST(m.fixture_id AS VARCHAR) GROUP BY ALL
+"""
+
 PROGRESS_LABELS = ["Very Early", "Early", "Mid", "Late", "Very Late"]
 
 

@@ -9,20 +9,23 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import product
 
 import pandas as pd
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions import calendar as cal
 from touchline.functions.text import season_key
 from touchline.ml import dataset as ds
+from touchline.ml import joint_trees
 from touchline.ml import models as zoo
 from touchline.operators.topk import top_k_per_group
 from touchline.operators.windows import match_number
 from touchline.plans.forecasts import score_fixtures, upcoming_matches
 from touchline.plans.pipelines import squad_features
+from touchline.plans.team_stats import chronological_folds
 from touchline.session import output_path
 
 # Squad measures of a team's season, which join each match row as features.
@@ -117,13 +120,40 @@ def residual_diagnostics(spark: SparkSession, data_dir: str, run: FittedRun | No
     return out.withColumn("normal", F.col("p_value") > 0.05)
 
 
+def nonlinearity_check(spark: SparkSession, data_dir: str, out_dir: str | None = None, run: FittedRun | None = None) -> DataFrame:
+    """Whether each goals model, a least-squares line among them, misses structure: squared errors that follow its predictions.
+
+    Where a straight line is flagged and a flexible model is not, the target bends. Every model's hold-out
+    predictions are written beside the actual values, and the figures are computed from there.
+    """
+    run = run or fit_run(spark, data_dir, "regression")
+    models = run.models | {"linear": LinearRegression().fit(run.prep.train)}
+    path = output_path(spark, out_dir, "hold_out_predictions")
+    spark.createDataFrame([], "model string, label double, prediction double").write.mode("overwrite").parquet(path)
+    for name, model in models.items():
+        model.transform(run.prep.test).select(F.lit(name).alias("model"), F.col("label").cast("double"), "prediction").write.mode("append").parquet(path)
+    rows = spark.read.schema("model string, label double, prediction double").parquet(path)
+    return nonlinearity_of(spark.createDataFrame([(name,) for name in models], "model string").join(rows, "model", "left"))
+
+
+def nonlinearity_of(predictions: DataFrame) -> DataFrame:
+    """Per model: hold-out rows, R-squared, and the correlation of predictions (yhat) with squared errors."""
+    error = F.col("label") - F.col("prediction")
+    found = predictions.withColumns({"error": error, "squared": error * error}).groupBy("model").agg(
+        F.count("label").alias("n"), (1 - F.try_divide(F.sum("squared"), F.var_pop("label") * F.count("label"))).alias("r2"),
+        # A correlation needs values that differ.
+        F.when((F.min("prediction") < F.max("prediction")) & (F.min("squared") < F.max("squared")),
+               F.try_divide(F.covar_pop("prediction", "squared"), F.stddev_pop("prediction") * F.stddev_pop("squared"))).alias("corr_squared"))
+    return found.withColumn("nonlinear", F.coalesce(F.abs("corr_squared") > 0.3, F.lit(False)))
+
+
 def train_and_select(spark: SparkSession, data_dir: str, problem: str = "regression",
                      out_dir: str | None = None, tuning: dict | None = None) -> DataFrame:
     """Split, preprocess once, fit every model, evaluate, pick the best, save all with a manifest.
 
     Squad measures of the team's season are features too. When boosted trees win a
-    regression, they are tuned over the settings in ``tuning`` (the arguments of
-    ``gbt_grid_search_of``; eight of them by default) and refitted. If the refit does better on the
+    regression, they are tuned over the whole grid of ``gbt_grid_search_of``, or the part of it that ``tuning``
+    names by the same arguments, and refitted. If the refit does better on the
     hold-out rows, it takes their place in the saved models, the metrics and the result.
     """
     run = fit_run(spark, data_dir, problem, with_squads=True)
@@ -131,11 +161,10 @@ def train_and_select(spark: SparkSession, data_dir: str, problem: str = "regress
     best, trained = _best(run.scores, metric), len(run.models)
     root = output_path(spark, out_dir, f"train_and_select_{problem}")
     if problem == "regression" and best == "gbt":
-        grid = {"trees": [50, 100], "rates": [0.05, 0.1], "depths": [3, 5], "min_splits": [2], "subsamples": [1.0]} | (tuning or {})
-        gbt_grid_search_of(run.prep, **grid, refit_path=f"{root}/gbt_tuned")
-        # One fit serves every tree count of a setting; three folds each, and the refit.
-        trained += 3 * math.prod(len(v) for k, v in grid.items() if k != "trees") + 1
-        tuned = {"gbt": zoo._Wrapped(GBTRegressionModel.load(f"{root}/gbt_tuned"))}
+        grid = gbt_grid_search_of(run.prep, **(tuning or {}), refit_path=f"{root}/gbt_tuned")
+        # One ensemble serves every tree count of a setting: one a fold, and one on all rows.
+        trained += 4 * grid.select("rate", "depth", "min_split", "subsample").distinct().count()
+        tuned = {"gbt": zoo._Wrapped(joint_trees.BoostedTrees.load(spark, f"{root}/gbt_tuned"))}
         score = zoo.regression_scores(tuned, run.prep.test).toPandas()
         if score.loc[0, "r2"] > run.scores.set_index("model").loc["gbt", "r2"]:
             run.models |= tuned
@@ -149,65 +178,27 @@ def train_and_select(spark: SparkSession, data_dir: str, problem: str = "regress
 
 def gbt_grid_search_of(prep, trees=(50, 100, 200), rates=(0.01, 0.05, 0.1), depths=(3, 5, 7),
                        min_splits=(2, 5, 10), subsamples=(0.8, 1.0), folds: int = 3,
-                       refit_path: str | None = None, parallelism: int | None = None) -> DataFrame:
+                       refit_path: str | None = None) -> DataFrame:
     """Grid search over boosted-tree settings with contiguous time folds; refit and save the best.
 
-    One model with the largest tree count is fitted per setting and fold; the
-    smaller tree counts are scored from its per-iteration validation error,
-    so the tree-count axis costs no extra fits. Minimum split size maps to
-    MLlib's minimum instances per node (half the split size, at least 1).
-    The (setting, fold) fits are independent Spark jobs and are submitted
-    concurrently, ``parallelism`` at a time (default: the cluster's default
-    parallelism), as MLlib's own cross-validator does.
+    The ensembles of all settings and folds grow together, and with them one of each setting on all rows, so
+    the best is at hand as soon as it is known. Smaller tree counts are scored on the way to the largest.
     """
-    from concurrent.futures import ThreadPoolExecutor
-    from itertools import product
-
-    from touchline.plans.team_stats import chronological_folds
     spark = prep.train.sparkSession
-    trees, rates, depths, min_splits, subsamples = (list(trees), list(rates), list(depths), list(min_splits),
-                                                    list(subsamples))
     order = [match_number("match_id").asc_nulls_last(), F.col("match_id"), F.col("team_id"),
              F.col("is_home").asc_nulls_first(), F.col("season_name")]
-    train = chronological_folds(prep.train, folds, "match_date", order).select("features", "label", "_fold")
-    train = ds.materialize(train)
-    fold_rows = [(train.filter(F.col("_fold") != f).persist(), train.filter(F.col("_fold") == f).persist())
-                 for f in range(folds)]
-    variances = [val.agg(F.var_pop("label")).first()[0] or 0.0 for _, val in fold_rows]
-    max_trees = max(trees)
+    train = ds.materialize(chronological_folds(prep.train, folds, "match_date", order).select("features", "label", F.col("_fold").alias("fold")))
     settings = list(product(rates, depths, min_splits, subsamples))
-
-    def fit_one(job):
-        (rate, depth, ms, sub), f = job
-        fit_rows, val = fold_rows[f]
-        gbt = GBTRegressor(maxIter=max_trees, stepSize=rate, maxDepth=depth, minInstancesPerNode=max(1, ms // 2),
-                           subsamplingRate=sub, seed=zoo.SEED)
-        errs = gbt.fit(fit_rows).evaluateEachIteration(val, "squared")
-        var = variances[f]
-        return [1 - errs[t - 1] / var if var > 0 else float("nan") for t in trees]
-
-    jobs = [(st, f) for st in settings for f in range(folds)]
-    workers = parallelism or spark.sparkContext.defaultParallelism
-    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-        fold_r2 = dict(zip(jobs, pool.map(fit_one, jobs)))
-    for fit_rows, val in fold_rows:
-        fit_rows.unpersist()
-        val.unpersist()
-    results = []
-    for ti, t in enumerate(trees):
-        for st in settings:
-            results.append((t, *st, sum(fold_r2[(st, f)][ti] for f in range(folds)) / folds))
-    # Grid order: trees, then rate, depth, minimum split and subsample, each in the listed order.
-    results.sort(key=lambda r: (trees.index(r[0]), rates.index(r[1]), depths.index(r[2]),
-                                min_splits.index(r[3]), subsamples.index(r[4])))
-    top = max(r[5] for r in results)
-    best = next(r for r in results if r[5] == top)
+    held_out = [*range(folds), -1] if refit_path else list(range(folds))
+    grown = joint_trees.grow(train, [joint_trees.Setting(*s, fold) for s in settings for fold in held_out], max(trees), judged=tuple(trees))
+    scores = {t: grown.r2[t].reshape(len(settings), -1)[:, :folds].mean(axis=1).tolist() for t in trees}
+    # In grid order: trees, then rate, depth, minimum split and subsample.
+    results = [(t, *map(float, s[:1]), *s[1:3], float(s[3]), scores[t][i]) for t in trees for i, s in enumerate(settings)]
+    best = max(range(len(results)), key=lambda i: (-math.inf if math.isnan(results[i][5]) else results[i][5], -i))
     if refit_path:
-        GBTRegressor(maxIter=best[0], stepSize=best[1], maxDepth=best[2], minInstancesPerNode=max(1, best[3] // 2),
-                     subsamplingRate=best[4], seed=zoo.SEED).fit(prep.train).write().overwrite().save(refit_path)
-    rows = [(t, float(r), d, m, float(s), float(v), (t, r, d, m, s, v) == best) for t, r, d, m, s, v in results]
-    return spark.createDataFrame(rows, "trees int, rate double, depth int, min_split int, subsample double, "
-                                       "mean_r2 double, best boolean")
+        grown.model(best % len(settings) * len(held_out) + folds, results[best][0]).save(spark, refit_path)
+    return spark.createDataFrame([(*r, i == best) for i, r in enumerate(results)],
+                                 "trees int, rate double, depth int, min_split int, subsample double, mean_r2 double, best boolean")
 
 
 def gbt_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from touchline.operators.asof import nearest_asof
 from touchline.operators.strength import STRENGTH_WEIGHTS, minmax_normalize, team_strength
 from touchline.operators.windows import with_trailing_mean
 from touchline.plans.fixtures import match_outcome_of, opponents_of
-from touchline.plans.team_stats import FORM_STATISTICS
+from touchline.plans.team_stats import BUILD_MODEL_FEATURES_SQL, FORM_STATISTICS, build_model_features
 from touchline.session import output_path
 from touchline.sources.player_files import read_player_files
 from touchline.sources.tables import read_table
@@ -140,6 +140,51 @@ def build_squad_features(spark: SparkSession, player_paths: list[str], out_dir:
     return spark.read.parquet(path)
 
 
+SQUAD_FEATURES = ["total_players", "avg_player_goals", "total_goals_top5", "goal_contribution_top5", "minutes_played_variation",
+                  "player_retention_rate", "retained_goal_contribution"]
+
+
+def with_squad_features(rows: DataFrame, squad: DataFrame, fill: float | None = None) -> DataFrame:
+    """Add the squad features of each row's team and season; with ``fill``, it stands for whatever is missing among them.
+
+    Season names match with either separator. Where a team has a season under both, the one with a slash counts.
+    """
+    named = F.struct(F.contains("season_name", F.lit("/")).alias("slash"), *SQUAD_FEATURES)
+    known = squad.groupBy("team_id", season_key("season_name").alias("season")).agg(F.max(named).alias("squad"))
+    # Statistics have many rows a team and season, squads one, so the squads travel where they are few.
+    joined = rows.withColumn("season", season_key("season_name")).join(known, ["team_id", "season"], "left")
+
+    def value(name: str):
+        own = F.col("squad")[name]
+        return own if fill is None else F.coalesce(own, F.lit(fill).cast(squad.schema[name].dataType))
+    return joined.select(*[F.col(c) for c in rows.columns], *[value(c).alias(c) for c in SQUAD_FEATURES])
+
+
+def join_squad_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the match feature table with squad features, where 0 stands for what the join leaves empty.
+
+    Both tables are stored first and read again, as later runs find them.
+    """
+    matches = build_model_features(spark, data_dir, out_dir)
+    path = output_path(spark, out_dir, "squad_features")
+    squad = squad_features(spark, data_dir)
+    squad.write.mode("overwrite").parquet(path)
+    out = with_squad_features(matches, read_back(spark, path, squad.schema), fill=0)
+    path = output_path(spark, out_dir, "training_features")
+    out.write.mode("overwrite").parquet(path)
+    return read_back(spark, path, out.schema)
+
+
+JOIN_SQUAD_FEATURES_SQL = f"""
+WITH s AS (SELECT *, replace(season_name, '/', '-') AS season,
+                  row_number() OVER (PARTITION BY team_id, replace(season_name, '/', '-') ORDER BY contains(season_name, '/') DESC) AS choice
+           FROM ({SQUAD_FEATURES_SQL}))
+SELECT m.*, """ + ", ".join(f"coalesce(s.{c}, 0) AS {c}" for c in SQUAD_FEATURES) + f"""
+FROM ({BUILD_MODEL_FEATURES_SQL}) m
+LEFT JOIN s ON s.team_id = m.team_id AND s.season = replace(m.season_name, '/', '-') AND s.choice = 1
+"""
+
+
 def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profile the landed statistics and player tables and write the summary and trend tables.
 
