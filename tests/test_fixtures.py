@@ -20,6 +20,7 @@ CASES = [
     (FX.two_leg_winners, FX.TWO_LEG_WINNERS_SQL),
     (FX.matchday_numbers, FX.MATCHDAY_NUMBERS_SQL),
     (FX.progress_bins, FX.PROGRESS_BINS_SQL),
+    (FX.phase_effects, FX.PHASE_EFFECTS_SQL),
     (FX.fixture_team_stats, FX.FIXTURE_TEAM_STATS_SQL),
     (FX.fixture_lineups, FX.FIXTURE_LINEUPS_SQL),
     (FX.ingest_coverage, FX.INGEST_COVERAGE_SQL),

@@ -10,6 +10,8 @@ from touchline.plans import pipelines as PP
 from touchline.plans import team_stats as TS
 from touchline.sources.tables import read_table
 
+from .conftest import assert_same_rows
+
 KEY = ["match_id", "team_id", "match_date", "statistic_type", "statistic_location", "value"]
 
 
@@ -74,3 +76,17 @@ def test_undated_rows_keep_their_opponent(spark, sf0001):
     undated = stats.withColumn("match_date", F.when(F.col("team_id") % 2 == 0, F.col("match_date")))
     out = PP.engineered_dataset_of(undated, fixtures).filter("match_date is null")
     assert out.filter("opponent_id is not null").count() > 0.9 * out.count() > 0
+
+
+def test_squad_join_fills_only_its_own_columns(spark, sf001):
+    assert_same_rows(PP.join_squad_features(spark, sf001), sf001, PP.JOIN_SQUAD_FEATURES_SQL)
+
+
+def test_squads_of_a_season_under_both_spellings(spark):
+    squad = spark.createDataFrame([(1, "2023-2024", 5), (1, "2023/2024", 9), (2, "2023-2024", 7)], "team_id long, season_name string, total_players long")
+    squad = squad.select("*", *[F.lit(None).cast("double").alias(c) for c in PP.SQUAD_FEATURES[1:]])
+    rows = spark.createDataFrame([(1, "2023-2024"), (2, "2023/2024"), (3, None), (1, None)], "team_id long, season_name string")
+    found = PP.with_squad_features(rows, squad, fill=0)
+    assert {(r["team_id"], r["season_name"], r["total_players"], r["avg_player_goals"]) for r in found.collect()} == {
+        (1, "2023-2024", 9, 0.0), (2, "2023/2024", 7, 0.0), (3, None, 0, 0.0), (1, None, 0, 0.0)}
+    assert PP.with_squad_features(rows, squad).filter("total_players is null").count() == 2

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from touchline.operators import squads
 from touchline.operators.profile import correlation_matrix
+from touchline.operators.quantiles import exact_quantiles
 from touchline.plans import players as P
 
 from .conftest import assert_same_rows
@@ -86,3 +88,29 @@ def test_correlation_with_a_constant_column_is_null(spark):
     df = spark.createDataFrame([(1.0, 2.0, 5.0), (2.0, 4.0, 5.0), (3.0, 6.0, 5.0)], "a double, b double, c double")
     found = {(r["col_a"], r["col_b"]): r["corr"] for r in correlation_matrix(df, ["a", "b", "c"]).collect()}
     assert abs(found["a", "b"] - 1) < 1e-12 and found["a", "c"] is None and found["c", "c"] is None
+
+
+@pytest.mark.parametrize("share", [0.5, 0.0, 0.25, 0.999, 1.0])
+@pytest.mark.parametrize("sorted_rows", [100_000, 3])
+def test_quantiles_are_exact_whatever_is_left_to_sort(spark, share, sorted_rows):
+    rng = np.random.default_rng(2)
+    columns = {"normal": rng.normal(size=2001), "ties": rng.integers(0, 3, 2001).astype(float), "halves": np.repeat([1.0, 2.0], 1001)[:2001],
+               "wide": 10.0 ** rng.uniform(-200, 200, 2001), "gaps": np.where(rng.random(2001) < 0.6, np.nan, rng.random(2001))}
+    rows = [[None if np.isnan(v) else float(v) for v in row] for row in zip(*columns.values())]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in columns)).selectExpr("*", "cast(null as double) empty")
+    found = exact_quantiles(df, [*columns, "empty"], share, sorted_rows)
+    assert found.pop("empty") is None
+    assert found == {c: pytest.approx(np.nanquantile(v, share), rel=1e-12) for c, v in columns.items()}
+
+
+def test_correlations_of_constant_and_sparse_columns(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(1e6, 1, 500)
+    rows = [(float(a), float(a * 2 + b), 0.1, None if i % 3 else float(b), None) for i, (a, b) in enumerate(zip(x, rng.normal(size=500)))]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, e double").repartition(6)
+    found = {(r["col_a"], r["col_b"]): r for r in correlation_matrix(df, list("abcde")).collect()}
+    assert len(found) == 25
+    assert found["a", "b"]["corr"] == pytest.approx(np.corrcoef(x, [r[1] for r in rows])[0, 1], rel=1e-9)
+    sparse = [(r[0], r[3]) for r in rows if r[3] is not None]
+    assert found["d", "a"]["corr"] == pytest.approx(np.corrcoef(*zip(*sparse))[0, 1], rel=1e-9) and found["a", "d"]["pairs"] == len(sparse)
+    assert found["a", "c"]["corr"] is None and found["e", "e"]["pairs"] == 0 and found["e", "a"]["corr"] is None

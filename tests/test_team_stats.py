@@ -119,3 +119,13 @@ def test_trailing_mean_across_months(spark):
         for (_, i), mean in got.items():
             known = [v for v in values[max(0, int(i) - n + 1):int(i) + 1] if v is not None]
             assert mean == (sum(known) / len(known) if known else None)
+
+
+def test_positions_spread_a_busy_date_and_undated_rows(spark):
+    days = [None] * 300 + ["2024-01-02"] * 400 + ["2024-01-01"] * 50 + ["2024-02-01"] * 5
+    rows = [(str(i * 7919 % 1000), i, d) for i, d in enumerate(days)]
+    df = spark.createDataFrame(rows, "match_id string, team_id long, d string").select("match_id", "team_id", F.col("d").cast("timestamp_ntz").alias("match_date"))
+    out = TS.chronological_positions(df.repartition(7))
+    expected = sorted(rows, key=lambda r: (r[2] is None, r[2] or "", int(r[0]), r[0], r[1]))
+    got = {r["team_id"]: r["_pos"] for r in out.collect()}
+    assert [got[r[1]] for r in expected] == list(range(1, len(rows) + 1))

@@ -7,8 +7,12 @@ the shuffle carries one small buffer per column per task.
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
+import functools
+from collections.abc import Iterator
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,31 +49,76 @@ def null_counts(df: DataFrame) -> DataFrame:
     return long.filter(F.col("nulls") > 0)
 
 
+@dataclass
+class PairMoments:
+    """Moments of all column pairs over the rows that have both, as matrices that can be merged.
+
+    Entry (i, j) of ``mean`` and ``spread`` (squared deviations) belongs to column i over the rows that column j has too.
+    """
+
+    n: np.ndarray
+    mean: np.ndarray
+    spread: np.ndarray
+    common: np.ndarray
+
+    @staticmethod
+    def of(values: np.ndarray) -> PairMoments:
+        """Moments of some rows (rows x columns, NaN for null)."""
+        there = ~np.isnan(values)
+        first = values[there.argmax(axis=0), np.arange(values.shape[1])]
+        first = np.where(np.isnan(first), 0.0, first)
+        # Differences to a value of the column keep sums small, and are exactly 0 in a constant column.
+        x, m = np.where(there, values - first, 0.0), there.astype(float)
+        n = m.T @ m
+        total = x.T @ m
+        mean = total / np.maximum(n, 1)
+        return PairMoments(n, mean + first[:, None], (x * x).T @ m - total * mean, x.T @ x - total * mean.T)
+
+    def __add__(self, other: PairMoments) -> PairMoments:
+        """Chan, Golub and LeVeque (1979), for every pair at once."""
+        n = self.n + other.n
+        share = other.n / np.maximum(n, 1)
+        apart = np.where((self.n > 0) & (other.n > 0), other.mean - self.mean, 0.0)
+        weight = self.n * share
+        mean = np.where(self.n > 0, self.mean + apart * share, other.mean)
+        return PairMoments(n, mean, self.spread + other.spread + apart**2 * weight, self.common + other.common + apart * apart.T * weight)
+
+    def flat(self) -> list[float]:
+        return np.stack((self.n, self.mean, self.spread, self.common)).ravel().tolist()
+
+
+def _merged(parts: Iterator[PairMoments]) -> PairMoments | None:
+    first = next(parts, None)
+    return first and functools.reduce(PairMoments.__add__, parts, first)
+
+
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered column pair over pairwise-complete rows.
 
-    One aggregate computes each unordered pair once (count, covariance and
-    both sample deviations); the mirror half is produced by a projection.
-    Null when fewer than two complete rows or either column is constant there.
+    Each task turns its rows into a few small matrices, and one task merges these as they come. Null when
+    fewer than two complete rows or either column is constant there. NaN counts as missing.
     """
-    aggs, pairs = [], []
-    for i, (a, b) in enumerate(combinations_with_replacement(columns, 2)):
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        aggs += [F.count_if(both).alias(f"n{i}"), F.covar_samp(x, y).alias(f"c{i}"),
-                 F.stddev_samp(F.when(both, x)).alias(f"sx{i}"),
-                 F.stddev_samp(F.when(both, y)).alias(f"sy{i}")]
-        pairs.append((i, a, b))
-    wide = df.agg(*aggs)
-    rows = []
-    for i, a, b in pairs:
-        corr = F.try_divide(F.col(f"c{i}"), F.col(f"sx{i}") * F.col(f"sy{i}"))  # null for a constant column
-        rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                             F.col(f"n{i}").alias("pairs"), corr.alias("corr")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"),
-                                 F.col(f"n{i}").alias("pairs"), corr.alias("corr")))
-    return wide.select(F.inline(F.array(*rows)))
+    k = len(columns)
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (PairMoments.of(np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])) for batch in batches if batch.num_rows)
+        total = _merged(parts)
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total.flat()], pa.list_(pa.float64()))], names=["moments"])
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (PairMoments(*np.reshape(row, (4, k, k))) for batch in batches for row in batch["moments"].to_pylist())
+        total = _merged(rows) or PairMoments(*np.zeros((4, k, k)))
+        scale = np.sqrt(total.spread * total.spread.T)
+        known = (total.n > 1) & (scale > 0)
+        corr = np.divide(total.common, scale, out=np.zeros((k, k)), where=known)
+        yield pa.RecordBatch.from_arrays([
+            pa.array(np.repeat(columns, k)), pa.array(np.tile(columns, k)), pa.array(total.n.ravel().astype(np.int64)),
+            pa.array(corr.ravel(), mask=~known.ravel())], names=["col_a", "col_b", "pairs", "corr"])
+
+    own = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    return own.mapInArrow(measured, "moments array<double>").repartition(1).mapInArrow(
+        merged, "col_a string, col_b string, pairs long, corr double")
 
 
 def approx_quartiles(df: DataFrame, key: str, value: str, accuracy: int = 10000) -> DataFrame:

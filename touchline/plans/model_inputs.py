@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.operators.quantiles import exact_quantiles
 from touchline.plans.team_stats import BUILD_MODEL_FEATURES_SQL, CHRONOLOGICAL_SPLIT_SQL, build_model_features, chronological_split
 from touchline.session import output_path
 
@@ -18,10 +19,10 @@ def fit_preprocessing(train: DataFrame) -> DataFrame:
     """One row of what scoring needs: median, mean and deviation of each number, values and mode of each category.
 
     Mean and population deviation are taken after missing values became the median. All is null for a
-    number without training values. Modes tie to the smallest value. Everything is an aggregate: medians
-    and categories first, then the moments of the filled columns.
+    number without training values. Modes tie to the smallest value. Medians are exact and come
+    first, then the moments of the filled columns.
     """
-    medians = train.agg(F.struct(*[F.median(c).alias(c) for c in SCALED])).scalar()
+    medians = F.struct(*[F.lit(m).cast("double").alias(c) for c, m in exact_quantiles(train, SCALED).items()])
     filled = train.withColumn("_m", medians)
 
     def moments(c: str) -> Column:

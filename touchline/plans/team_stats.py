@@ -18,6 +18,7 @@ from touchline.operators.topk import top_k_per_group
 from touchline.operators.windows import SERIES_KEYS, compat_order, match_number, with_trailing_mean
 from touchline.session import output_path
 from touchline.sources.tables import read_table
+from touchline.sources.writers import read_back
 
 FORM_STATISTICS = list(STRENGTH_WEIGHTS)
 # The five modelled statistics and the short codes used in wide column names.
@@ -293,20 +294,22 @@ def chronological_positions(rows: DataFrame, date_col: str = "match_date",
                             tie_order: list | None = None) -> DataFrame:
     """Add ``_pos``: the 1-based position of each row in time order (null dates last).
 
-    Exact and distributed: rows are counted per date, a window over the
-    distinct dates (not over the rows) gives each date its offset, and row
-    numbers are taken only within a date.
+    Rows are dealt into ranges of the whole order, so neither a busy date nor the undated rows meet in
+    one task. They are stored in order with their place in the range; what the ranges before hold is added.
     """
     tie_order = tie_order or [match_number("match_id").asc_nulls_last(), F.col("match_id"), F.col("team_id")]
-    per_day = rows.groupBy(date_col).agg(F.count(F.lit(1)).alias("_day_n"))
-    # One row per distinct date: the window runs over dates, not over the fact rows.
-    w = Window.partitionBy(F.lit(0)).orderBy(F.col(date_col).asc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = per_day.withColumn("_before", F.coalesce(F.sum("_day_n").over(w), F.lit(0)))
-    joined = rows.join(offsets.select(date_col, "_before"), rows[date_col].eqNullSafe(offsets[date_col]), "left") \
-        .drop(offsets[date_col])
-    within = Window.partitionBy(date_col).orderBy(*tie_order)
-    return joined.withColumn("_pos", F.col("_before") + F.row_number().over(within)).drop("_before")
+    order = [F.col(date_col).asc_nulls_last(), *tie_order]
+    # The id counts a range's rows in its low 33 bits and the ranges above them.
+    placed = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
+    path = output_path(rows.sparkSession, None, "rows-in-order")
+    placed.write.parquet(path)
+    placed = read_back(rows.sparkSession, path, placed.schema).withColumn("_range", F.shiftright("_id", 33))
+    # One row a range.
+    earlier = Window.partitionBy(F.lit(0)).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")) \
+        .select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.col("_id").bitwiseAND((1 << 33) - 1) + 1
+    return placed.join(F.broadcast(sizes), "_range").select(*rows.columns, (F.col("_before") + place).alias("_pos"))
 
 
 def chronological_split_of(rows: DataFrame, test_size: float = 0.2, date_col: str = "match_date",
