@@ -101,11 +101,14 @@ def test_split_survives_repartition(spark, sf001):
     assert counts["train"] == int(n * 0.8)
 
 
-def test_trailing_mean_across_months(spark):
+@pytest.mark.parametrize("series_rows", [5_000_000, 9, 3])
+def test_trailing_mean_across_months(spark, monkeypatch, series_rows):
     """Frames reach over empty and short months, keep null values in place and leave undated rows out."""
     import datetime as dt
 
+    from touchline.operators import windows
     from touchline.operators.windows import with_trailing_mean
+    monkeypatch.setattr(windows, "SERIES_ROWS", series_rows)  # from no series split by month to all
     days = [(1, 5), (1, 30), (2, 10), (5, 1), (6, 1), (6, 2), (6, 3), (6, 4), (9, 9)]
     values = [1.0, None, 3.0, 5.0, None, None, None, 8.0, 2.0]
     rows = [(str(i), "s", dt.datetime(2024, m, d), team, "T", True, "G", "all", v)

@@ -1,7 +1,7 @@
 """Ordered per-team windows: trailing means and latest rows.
 
-Windows partition by team, statistic, location and month, so that no series has to
-fit one task; frames are bounded ROWS frames, which Spark evaluates in one
+Windows partition by team, statistic and location; series too long for one task are split
+by month as well. Frames are bounded ROWS frames, which Spark evaluates in one
 streaming pass per partition.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SERIES_ROWS = 5_000_000  # of one series that a single task sorts
 SERIES_KEYS = ["team_id", "statistic_type", "statistic_location"]
 
 
@@ -41,16 +42,27 @@ def with_trailing_mean(df: DataFrame, value: str, n: int, out: str, keys: list[s
                        order: list[Column] | None = None) -> DataFrame:
     """Distinct rows with ``out`` = mean of the non-null ``value`` in a row and the ``n - 1`` before it.
 
-    Rows without a date get null and stay out of frames. A series is split by month, so a busy one spreads
-    over many tasks. Each month hands its last ``n - 1`` values on, one small row a series and month, and the
-    first rows of a month take from them what they lack. Identical rows are removed on the same partitioning,
-    so the fact table is shuffled once.
+    Rows without a date get null and stay out of frames. A table with no more rows than one task may sort needs a
+    plain window. In larger ones, series beyond that length are split by month. Each of their months hands its last
+    ``n - 1`` values on, one small row a month, and the first rows of a month take from them what they lack;
+    undated rows are dealt out at random. Identical rows are removed on the same partitioning, so the fact table
+    is shuffled once.
     """
     order = order or series_order()
-    part = F.struct(*keys, F.date_trunc("month", "match_date").alias("month"))
+    if df.count() <= SERIES_ROWS:
+        frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(1 - n, 0)
+        dated = F.col("match_date").isNotNull()
+        # Nulls sort first, so undated values must not enter the frames of the first dated rows.
+        mean = F.avg(F.when(dated, F.col(value))).over(frame)
+        return df.repartition(*keys).distinct().withColumn(out, F.when(dated, mean))
+    dated = df.filter(F.col("match_date").isNotNull())
+    long = dated.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > SERIES_ROWS).select(*keys, F.lit(True).alias("_long"))
+    undated = F.when(F.col("match_date").isNull(), F.xxhash64(*df.columns))
+    part = F.struct(*keys, F.when(F.col("_long"), F.date_trunc("month", "match_date")).alias("month"), undated.alias("undated"))
     # The hash is no more than a short sort prefix in front of the exact key.
     by = ["_hash", "_part"]
-    rows = df.withColumn("_part", part).withColumn("_hash", F.xxhash64("_part")).repartition(*by).distinct()
+    rows = df.join(F.broadcast(long), keys, "left").withColumn("_part", part).drop("_long") \
+        .withColumn("_hash", F.xxhash64("_part")).repartition(*by).distinct()
     w = Window.partitionBy(*by).orderBy(*order)
     here = F.struct(F.col(value).alias("v"))
     rows = rows.select("*", F.row_number().over(w).alias("_place"), F.lead(F.lit(False), 1, True).over(w).alias("_last"),
