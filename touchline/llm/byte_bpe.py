@@ -1,25 +1,25 @@
 """Byte-level BPE: encoding by a lazily determinised finite-state transducer, and streaming decoding.
 
-Merge rules are compiled into a transducer that reads a piece of text byte by
-byte. A state holds every place where a longer token may still begin, with the
-token before it; each move yields the last token of the text read so far. The
-tokens leave when the piece ends, so the lookahead is bounded by the pieces that
-the split pattern makes. States and moves are worked out when text first needs
-them, and kept.
-
-Why it is right: a token sequence is the one that the merge rules give exactly
-if the rules leave every two neighbours as they are. So the last token of each
-prefix is the one that fits its predecessor.
+Merge rules are compiled into a transducer whose states are tokens. From the last token that left, it
+reads ahead as far as some token goes on, and emits the longest one that the rules allow next to it. Which
+tokens a state allows is worked out when text first needs it, and kept. Where no token fits, the last
+one is taken back and a shorter one tried; no place is tried twice.
+
+Why it is right: a token sequence is the one that the merge rules give exactly if the rules leave every
+two neighbours as they are. So each beginning of a text has one sequence at most, whichever way leads there.
 """
 
 from __future__ import annotations
 
 import base64
 import codecs
+import functools
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +27,11 @@ from touchline.llm.token_files import id_lists
 from touchline.llm.words import pieces
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-KEPT_PIECES = 300_000
-KEPT_STATES = 100_000
+# Bounds of what a worker remembers: each of two stores of text takes 40 MB at most, the moves take 60 MB.
+KEPT_PIECES = 150_000
 KEPT_LENGTH = 40
+KEPT_MOVES = 500_000
+AHEAD = 5
 NEVER = 1 << 60  # a rank that no rule has
 
 
@@ -44,17 +46,14 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.prefixes = {token[:n] for token in ranks for n in range(1, len(token))}
+        # Every beginning of a token: its rank, or -1 where it is no token itself.
+        self.begun = {token[:n]: -1 for token in ranks for n in range(1, len(token))} | ranks
         self.halves: dict[int, tuple[int, int] | None] = {}
-        self.ends: dict[int, list[tuple[bytes, int]]] = {}
-        self.starts: dict[int, list[tuple[bytes, int]]] = {}
-        self._restart()
-
-    def _restart(self) -> None:
-        # A state is a tuple of (bytes since a possible start, token before it); -1 stands for the piece's beginning.
-        self.states = [((b"", -1),)]
-        self.numbers = {self.states[0]: 0}
-        self.moves: dict[int, tuple[int, int]] = {}
+        self.lengths = {rank: len(token) for token, rank in ranks.items()}
+        self.moves: dict[int, bool] = {}
+        self.ahead: dict[bytes, int] = {}
+        self.edges = functools.lru_cache(20_000)(self._edge)
+        self.shorter = functools.cache(self._shorter)  # one number a token at most
 
     def merge(self, data: bytes, before: int = NEVER) -> list[int]:
         """Apply the merge rules with ranks under ``before`` directly, always the one of lowest rank first."""
@@ -88,51 +87,62 @@ class Transducer:
 
         Of two equal rules, the left one applies first.
         """
-        if left not in self.ends:
-            self.ends[left] = self._edge(left, 1)
-        if right not in self.starts:
-            self.starts[right] = self._edge(right, 0)
         rank_of = self.ranks.get
-        for a, a_until in self.ends[left]:
-            for b, b_until in self.starts[right]:
+        for a, a_until in self.edges(left, 1):
+            for b, b_until in self.edges(right, 0):
                 rank = rank_of(a + b)
                 if rank is not None and rank < a_until and rank <= b_until:
                     return False
         return True
 
-    def _move(self, state: int, byte: int) -> tuple[int, int]:
-        """The next state, and the last token of the text read so far."""
-        ways, last, one = [], -1, bytes((byte,))
-        for pending, before in self.states[state]:
-            grown = pending + one
-            if last < 0:
-                token = self.ranks.get(grown, -1)
-                if token >= 0 and (before < 0 or self._may_follow(before, token)):
-                    last = token
-            if grown in self.prefixes:
-                ways.append((grown, before))
-        ways.append((b"", last))
-        after = tuple(ways)
-        number = self.numbers.setdefault(after, len(self.states))
-        if number == len(self.states):
-            self.states.append(after)
-        self.moves[state << 8 | byte] = number, last
-        return number, last
+    def _shorter(self, token: int) -> int:
+        """The longest token that another one begins with; -1 if there is none."""
+        own = self.tokens[token]
+        return next((self.ranks[own[:n]] for n in range(len(own) - 1, 0, -1) if own[:n] in self.ranks), -1)
+
+    def _longest(self, piece: bytes, at: int) -> int:
+        """The longest token from a place on. What the next few bytes allow is remembered."""
+        near = piece[at:at + AHEAD]
+        found = self.ahead.get(near)
+        if found is not None:
+            return found
+        best, n, begun = -1, 1, self.begun
+        while at + n <= len(piece) and (rank := begun.get(piece[at:at + n])) is not None:
+            if rank >= 0:
+                best = rank
+            n += 1
+        if n <= AHEAD:  # further bytes don't matter
+            self.ahead[near] = best
+        return best
 
     def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(self.states) > KEPT_STATES:
-            self._restart()
-        state, moves, lasts = 0, self.moves, []
-        for byte in piece:
-            state, last = moves.get(state << 8 | byte) or self._move(state, byte)
-            lasts.append(last)
-        out, end = [], len(piece)
-        while end:
-            out.append(lasts[end - 1])
-            end -= len(self.tokens[out[-1]])
-        return out[::-1]
+        moves, lengths, end = self.moves, self.lengths, len(piece)
+        if len(moves) + len(self.ahead) > KEPT_MOVES:
+            moves.clear()
+            self.ahead.clear()
+        token = self._longest(piece, 0)
+        out, at, last, stuck = [token], lengths[token], token, set()
+        while at < end:
+            token = self._longest(piece, at)
+            while True:
+                if token < 0:  # nothing fits here, so the token before must be shorter
+                    stuck.add(at)
+                    token = out.pop()
+                    at -= lengths[token]
+                    last = out[-1] if out else -1
+                elif not stuck or at + lengths[token] not in stuck:
+                    allowed = last < 0 or moves.get(last << 32 | token)
+                    if allowed is None:
+                        allowed = moves[last << 32 | token] = self._may_follow(last, token)
+                    if allowed:
+                        break
+                token = self.shorter(token)
+            out.append(token)
+            at += lengths[token]
+            last = token
+        return out
 
 
 class Encoder:
@@ -151,6 +161,9 @@ class Encoder:
         self.pieces: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
+    def _encode(self, piece: str) -> bytes:
+        return array("I", self.transducer.encode(piece.encode())).tobytes()
+
     def _matches(self, text: str) -> bytes:
         out, known = [], self.pieces
         if len(known) > KEPT_PIECES:
@@ -158,7 +171,7 @@ class Encoder:
         for p in self.split.findall(text):
             ids = known.get(p)
             if ids is None:
-                ids = np.array(self.transducer.encode(p.encode()), "<u4").tobytes()
+                ids = self._encode(p)
                 if len(p) <= KEPT_LENGTH:
                     known[p] = ids
             out.append(ids)
@@ -176,13 +189,19 @@ class Encoder:
         for p in rest:
             ids = known.get(p)
             if ids is None:
-                ids = self._matches(" " + p)
+                ids = self._encode(" " + p) if p.isalpha() else self._matches(" " + p)  # letters are a single match
                 if len(p) <= KEPT_LENGTH:
                     known[p] = ids
             out.append(ids)
         return b"".join(out)
 
 
+@functools.lru_cache(maxsize=1)
+def _worker_encoder(sent: Broadcast, split: str) -> Encoder:
+    """One encoder for all tasks that a Python worker runs, so that it keeps what it has learned."""
+    return Encoder(sent.value, split)
+
+
 def stream_text(ids: Iterable[int], tokens: dict[int, bytes]) -> Iterator[str]:
     """Decode ids as they arrive. Characters whose bytes span tokens leave when complete; broken ones become U+FFFD."""
     machine = codecs.getincrementaldecoder("utf-8")("replace")
@@ -199,7 +218,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], split: str = SPLIT, i
     sent = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(sent.value, split)
+        encoder = _worker_encoder(sent, split)
         for batch in batches:
             for piece in pieces(batch):
                 ids = [encoder.encode(t) if t else b"" for t in piece["text"].to_pylist()]

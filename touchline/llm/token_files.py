@@ -9,7 +9,7 @@ from __future__ import annotations
 import functools
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.words import pieces
+from touchline.session import scratch_path
 
 ORC_OPTIONS = {
     "orc.create.index": "true", "orc.row.index.stride": "2000", "orc.stripe.size": str(32 << 20),
     "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "compression": "zlib",
 }
 CACHED_WORDS = 500_000
-TAILS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # an apostrophe may begin an ending such as 's
+TAILS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # an apostrophe may begin an ending such as 's
 
 
 class WordEncoder:
@@ -39,48 +40,48 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-        self.tails: dict[str, bytes] = {}
+        self.tails: dict[bytes, bytes] = {}
         self.known: dict[bytes, bytes] = {}
 
-    def _encode_stems(self, stems: list[str]) -> list[bytes]:
+    def _encode_stems(self, stems: list[bytes]) -> list[bytes]:
         """Ids of words made of letters alone, encoded in long lines: such a word ends where a token ends words."""
         found = []
-        for line in self.tokenizer.encode_batch_fast([" ".join(stems[i:i + 2000]) for i in range(0, len(stems), 2000)],
+        for line in self.tokenizer.encode_batch_fast([b" ".join(stems[i:i + 2000]).decode() for i in range(0, len(stems), 2000)],
                                                      add_special_tokens=False):
             ids = np.array(line.ids, "<u4")
-            ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
             data = ids.tobytes()
-            found += [data[4 * a:4 * b] for a, b in zip([0, *ends], ends)]
+            found += [data[a:b] for a, b in zip([0, *ends], ends)]
         return found if len(found) == len(stems) else [self._encode_one(s) for s in stems]
 
-    def _encode_one(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+    def _encode_one(self, word: bytes) -> bytes:
+        return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: Iterable[bytes]) -> None:
         """Remember the ids of new words. Punctuation after letters is always encoded apart from them."""
-        known, plain, stems = self.known, [], set()
+        known, tails, tailed, stems = self.known, self.tails, [], set()
         for word in words:
-            text = word.decode()
-            stem = text.rstrip(TAILS)
-            if stem.isalpha():
-                plain.append((word, stem.encode(), text[len(stem):]))
+            stem = word.rstrip(TAILS)
+            if stem.isalpha() or stem.decode().isalpha():
                 stems.add(stem)
+                if len(stem) < len(word):
+                    tailed.append((word, stem))
             else:
-                known[word] = self._encode_one(text)
-        stems = [s for s in stems if s.encode() not in known]
-        known.update(zip([s.encode() for s in stems], self._encode_stems(stems)))
-        for word, stem, tail in plain:
-            if tail:
-                if tail not in self.tails:
-                    self.tails[tail] = self._encode_one(tail)
-                known[word] = known[stem] + self.tails[tail]
+                known[word] = self._encode_one(word)
+        new = list(stems.difference(known))
+        known.update(zip(new, self._encode_stems(new)))
+        for word, stem in tailed:
+            tail = word[len(stem):]
+            if tail not in tails:
+                tails[tail] = self._encode_one(tail)
+            known[word] = known[stem] + tails[tail]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         parts = [text.lower().split() for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        self._learn(list(set().union(*parts).difference(self.known)))
+        self._learn(set().union(*parts).difference(self.known))
         known = self.known
         return [b"".join([known[w] for w in own]) for own in parts]
 
@@ -135,6 +136,9 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
     rows = (spark.read.schema("doc_id long, ids array<int>").orc(path)
             .select("doc_id", "ids", F.col("_metadata.file_name").alias("file"))
             .mapInArrow(of, "doc_id long, n_tokens long, ids_crc32 long, file string"))
+    stored = scratch_path(spark, "token-index")
+    rows.write.parquet(stored)
+    rows = spark.read.parquet(stored)
     # A running sum inside each file, on top of what the files before it hold: one row a file.
     before, starts = 0, []
     for r in rows.groupBy("file").agg(F.sum("n_tokens").alias("n")).sort("file").collect():
