@@ -27,8 +27,8 @@ from touchline.llm.token_files import id_lists
 from touchline.llm.words import pieces
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Bounds of what a worker remembers: each of two stores of text takes 40 MB at most, the moves take 60 MB.
-KEPT_PIECES = 150_000
+# Bounds of what a worker remembers: two generations of text take 50 MB each at most, the moves 60 MB.
+KEPT_PARTS = 200_000
 KEPT_LENGTH = 40
 KEPT_MOVES = 500_000
 AHEAD = 5
@@ -158,42 +158,33 @@ class Encoder:
         self.split = regex.compile(split)
         self.run = regex.compile(r"\s\s")
         self.transducer = Transducer(ranks)
-        self.pieces: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def _encode(self, piece: str) -> bytes:
         return array("I", self.transducer.encode(piece.encode())).tobytes()
 
     def _matches(self, text: str) -> bytes:
-        out, known = [], self.pieces
-        if len(known) > KEPT_PIECES:
-            known.clear()
-        for p in self.split.findall(text):
-            ids = known.get(p)
-            if ids is None:
-                ids = self._encode(p)
-                if len(p) <= KEPT_LENGTH:
-                    known[p] = ids
-            out.append(ids)
-        return b"".join(out)
+        return b"".join([self.known.get(p) or self._learn(p, True) for p in self.split.findall(text)])
+
+    def _learn(self, part: str, single: bool) -> bytes:
+        """Ids of a match, or of a part that may hold several."""
+        ids = self.earlier.get(part)
+        if ids is None:
+            # Letters are a single match, with or without a blank before them.
+            ids = self._encode(part) if single or part[1:].isalpha() else self._matches(part)
+        if len(part) <= KEPT_LENGTH:
+            if len(self.known) > KEPT_PARTS:
+                self.known, self.earlier = {}, self.known  # parts that are still in use move on
+            self.known[part] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian 32-bit integers."""
         if self.run.search(text):
             return self._matches(text)
         first, *rest = text.split(" ")
-        known = self.parts
-        if len(known) > KEPT_PIECES:
-            known.clear()
-        out = [self._matches(first)]
-        for p in rest:
-            ids = known.get(p)
-            if ids is None:
-                ids = self._encode(" " + p) if p.isalpha() else self._matches(" " + p)  # letters are a single match
-                if len(p) <= KEPT_LENGTH:
-                    known[p] = ids
-            out.append(ids)
-        return b"".join(out)
+        return self._matches(first) + b"".join([self.known.get(p) or self._learn(p, False) for p in map(" ".__add__, rest)])
 
 
 @functools.lru_cache(maxsize=1)

@@ -23,7 +23,7 @@ ORC_OPTIONS = {
     "orc.create.index": "true", "orc.row.index.stride": "2000", "orc.stripe.size": str(32 << 20),
     "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "compression": "zlib",
 }
-CACHED_WORDS = 500_000
+CACHED_WORDS = 800_000  # of each of two generations; about 100 MB
 TAILS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # an apostrophe may begin an ending such as 's
 
 
@@ -42,6 +42,7 @@ class WordEncoder:
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.tails: dict[bytes, bytes] = {}
         self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
 
     def _encode_stems(self, stems: list[bytes]) -> list[bytes]:
         """Ids of words made of letters alone, encoded in long lines: such a word ends where a token ends words."""
@@ -80,8 +81,11 @@ class WordEncoder:
         """Little-endian 32-bit ids of each text."""
         parts = [text.lower().split() for text in texts]
         if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        self._learn(set().union(*parts).difference(self.known))
+            self.known, self.earlier = {}, self.known  # words that are still in use move on
+        new = set().union(*parts).difference(self.known)
+        again = new.intersection(self.earlier)
+        self.known.update(zip(again, map(self.earlier.__getitem__, again)))
+        self._learn(new.difference(again))
         known = self.known
         return [b"".join([known[w] for w in own]) for own in parts]
 
