@@ -214,6 +214,51 @@ def test_quality_keeps_trusted_texts_and_drops_noise(spark, sf001):
     assert bounds.tolist() == [0, 5, 5, 7, 10, 13] and runs[2] == runs[9] and len(set(runs.tolist())) == 8
 
 
+def chances_of(texts: list[str], asked: list[tuple]) -> dict[tuple, float]:
+    """Interpolated modified Kneser-Ney of five characters, by its definition."""
+    def cut(text):
+        padded = [""] * (quality.RUN - 1) + list(text)
+        return [tuple(padded[i:i + quality.RUN]) for i in range(len(text))]
+    level = Counter(run for t in texts for run in cut(t))
+    levels = [level]
+    while len(next(iter(level))) > 1:
+        level = Counter(run[1:] for run in level)
+        levels.insert(0, level)
+
+    def chance(run):
+        if not run:
+            return 1 / quality.CHARACTERS
+        counts = levels[len(run) - 1]
+        n1, n2, n3, n4 = (max(1, sum(n == k for n in counts.values())) for k in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        d = [0] + [min(max(0.1, v), k) for v, k in ((1 - 2 * y * n2 / n1, 1), (2 - 3 * y * n3 / n2, 2), (3 - 4 * y * n4 / n3, 3))]
+        follows = [n for other, n in counts.items() if other[:-1] == run[:-1]]
+        if not follows:
+            return chance(run[1:])
+        left = sum(d[min(n, 3)] for n in follows)
+        n = counts.get(run, 0)
+        return (n - d[min(n, 3)] + left * chance(run[1:])) / sum(follows)
+    return {run: chance(run) for t in asked for run in cut(t)}, [cut(t) for t in asked]
+
+
+@pytest.mark.parametrize("part_runs", [10**6, 150])
+def test_perplexity_equals_brute_force(spark, part_runs):
+    rng = np.random.default_rng(9)
+    texts = ["".join(rng.choice(list("abcdé "), rng.integers(1, 40))) for _ in range(60)]
+    asked = texts[:20] + ["abcxyz", "zz", "éé a", ""] + texts[:2]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    counts = table.mapInArrow(quality._count_runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    docs = spark.createDataFrame([(i % 24, t, "en") for i, t in enumerate(asked)] + [(None, None, None)], "doc_id long, text string, lang string")
+    found = quality.score_runs(docs, quality.learn_runs(counts), part_runs).collect()
+    assert len(found) == len(asked) + 1
+    chances, runs = chances_of(texts, asked)
+    expected = {i: 10 ** -np.mean([np.log10(chances[r]) for r in own]) if own else None for i, own in enumerate(runs[:24])}
+    assert Counter(r["doc_id"] for r in found) == Counter([i % 24 for i in range(len(asked))] + [None])
+    for r in found:
+        wanted = expected.get(r["doc_id"])
+        assert r["perplexity"] == (wanted and pytest.approx(wanted, rel=1e-4))
+
+
 def test_quality_rejects_toxic_words_in_normal_text(spark):
     # Sentences and insults made up for this test.
     rng = np.random.default_rng(4)
