@@ -19,7 +19,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +26,10 @@ from touchline.llm.token_files import id_lists
 from touchline.llm.words import pieces
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Bounds of what a worker remembers: two generations of text take 50 MB each at most, the moves 60 MB.
+# Bounds of what a task remembers: two generations of text take 30 MB each at most, the moves 30 MB.
 KEPT_PARTS = 200_000
 KEPT_LENGTH = 40
-KEPT_MOVES = 500_000
+KEPT_MOVES = 250_000
 AHEAD = 5
 NEVER = 1 << 60  # a rank that no rule has
 
@@ -187,12 +186,6 @@ class Encoder:
         return self._matches(first) + b"".join([self.known.get(p) or self._learn(p, False) for p in map(" ".__add__, rest)])
 
 
-@functools.lru_cache(maxsize=1)
-def _worker_encoder(sent: Broadcast, split: str) -> Encoder:
-    """One encoder for all tasks that a Python worker runs, so that it keeps what it has learned."""
-    return Encoder(sent.value, split)
-
-
 def stream_text(ids: Iterable[int], tokens: dict[int, bytes]) -> Iterator[str]:
     """Decode ids as they arrive. Characters whose bytes span tokens leave when complete; broken ones become U+FFFD."""
     machine = codecs.getincrementaldecoder("utf-8")("replace")
@@ -203,13 +196,29 @@ def stream_text(ids: Iterable[int], tokens: dict[int, bytes]) -> Iterator[str]:
         yield text
 
 
+class TokenBytes:
+    """The bytes of all tokens in one array, from which any sequence is gathered at once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.lengths = np.zeros(max(ranks.values(), default=-1) + 2, np.int64)
+        self.lengths[list(ranks.values())] = [len(token) for token in ranks]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.data = np.frombuffer(b"".join(sorted(ranks, key=ranks.get)), np.uint8)
+
+    def join(self, ids: np.ndarray) -> bytes:
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        shift = np.repeat(self.starts[ids] - ends + lengths, lengths)
+        return self.data[shift + np.arange(len(shift))].tobytes()
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], split: str = SPLIT, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """Token ids of every text: ``id_col`` and ids. Null and empty texts have no ids; rows stay as many as they were."""
     sent = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _worker_encoder(sent, split)
+        encoder = Encoder(sent.value, split)  # goes with the task, as it takes 100 MB
         for batch in batches:
             for piece in pieces(batch):
                 ids = [encoder.encode(t) if t else b"" for t in piece["text"].to_pylist()]
@@ -222,15 +231,14 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], split: str = SPLIT, i
 
 def decode_texts(encoded: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id") -> DataFrame:
     """The texts behind ids: the columns of ``encoded`` (``id_col`` and ids) and text. No ids give an empty text."""
-    sent = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    sent = encoded.sparkSession.sparkContext.broadcast(TokenBytes(ranks))
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = sent.value.__getitem__
         for batch in batches:
-            offsets, values = batch["ids"].offsets.to_pylist(), batch["ids"].values.to_numpy(zero_copy_only=False)
+            bounds, values = batch["ids"].offsets.to_numpy(), batch["ids"].values.to_numpy(zero_copy_only=False)
             # A finished document needs no streaming: its bytes are decoded by the same machine at once.
-            texts = [codecs.getincrementaldecoder("utf-8")("replace").decode(b"".join(map(tokens, values[a:b].tolist())), True)
-                     for a, b in zip(offsets[:-1], offsets[1:])]
+            texts = [codecs.getincrementaldecoder("utf-8")("replace").decode(sent.value.join(values[a:b]), True)
+                     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
             yield pa.RecordBatch.from_arrays([batch["id"], batch["ids"], pa.array(texts, pa.string())],
                                              names=["id", "ids", "text"])
 
