@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import base64
 import codecs
-import functools
 from array import array
 from collections.abc import Iterable, Iterator
 
@@ -26,10 +25,11 @@ from touchline.llm.token_files import id_lists
 from touchline.llm.words import pieces
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Bounds of what a task remembers: two generations of text take 30 MB each at most, the moves 30 MB.
+# Bounds of what a task remembers: two generations of matches and of parts take 30 MB each at most, the moves 30 MB.
 KEPT_PARTS = 200_000
 KEPT_LENGTH = 40
 KEPT_MOVES = 250_000
+KEPT_EDGES = 20_000
 AHEAD = 5
 NEVER = 1 << 60  # a rank that no rule has
 
@@ -51,8 +51,8 @@ class Transducer:
         self.lengths = {rank: len(token) for token, rank in ranks.items()}
         self.moves: dict[int, bool] = {}
         self.ahead: dict[bytes, int] = {}
-        self.edges = functools.lru_cache(20_000)(self._edge)
-        self.shorter = functools.cache(self._shorter)  # one number a token at most
+        self.edges: dict[int, list[tuple[bytes, int]]] = {}
+        self.cut: dict[int, int] = {}
 
     def merge(self, data: bytes, before: int = NEVER) -> list[int]:
         """Apply the merge rules with ranks under ``before`` directly, always the one of lowest rank first."""
@@ -87,17 +87,24 @@ class Transducer:
         Of two equal rules, the left one applies first.
         """
         rank_of = self.ranks.get
-        for a, a_until in self.edges(left, 1):
-            for b, b_until in self.edges(right, 0):
+        if len(self.edges) > KEPT_EDGES:
+            self.edges.clear()
+        for token, side in ((left, 1), (right, 0)):
+            if token << 1 | side not in self.edges:
+                self.edges[token << 1 | side] = self._edge(token, side)
+        for a, a_until in self.edges[left << 1 | 1]:
+            for b, b_until in self.edges[right << 1]:
                 rank = rank_of(a + b)
                 if rank is not None and rank < a_until and rank <= b_until:
                     return False
         return True
 
-    def _shorter(self, token: int) -> int:
+    def shorter(self, token: int) -> int:
         """The longest token that another one begins with; -1 if there is none."""
-        own = self.tokens[token]
-        return next((self.ranks[own[:n]] for n in range(len(own) - 1, 0, -1) if own[:n] in self.ranks), -1)
+        if token not in self.cut:
+            own = self.tokens[token]
+            self.cut[token] = next((self.ranks[own[:n]] for n in range(len(own) - 1, 0, -1) if own[:n] in self.ranks), -1)
+        return self.cut[token]
 
     def _longest(self, piece: bytes, at: int) -> int:
         """The longest token from a place on. What the next few bytes allow is remembered."""
@@ -144,6 +151,21 @@ class Transducer:
         return out
 
 
+class Recent:
+    """Ids of texts that were met lately. When one generation is full, those still in use move on to the next."""
+
+    def __init__(self):
+        self.now: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
+
+    def keep(self, text: str, ids: bytes) -> bytes:
+        if len(text) <= KEPT_LENGTH:
+            if len(self.now) > KEPT_PARTS:
+                self.now, self.before = {}, self.now
+            self.now[text] = ids
+        return ids
+
+
 class Encoder:
     """Token ids of whole texts: each match of the split pattern goes through the transducer on its own.
 
@@ -157,33 +179,31 @@ class Encoder:
         self.split = regex.compile(split)
         self.run = regex.compile(r"\s\s")
         self.transducer = Transducer(ranks)
-        self.known: dict[str, bytes] = {}
-        self.earlier: dict[str, bytes] = {}
+        self.matches, self.parts = Recent(), Recent()
+
+    def _matches(self, text: str) -> bytes:
+        get = self.matches.now.get
+        return b"".join([get(p) or self._match(p) for p in self.split.findall(text)])
+
+    def _match(self, piece: str) -> bytes:
+        ids = self.matches.before.get(piece) or self._encode(piece)
+        return self.matches.keep(piece, ids)
 
     def _encode(self, piece: str) -> bytes:
         return array("I", self.transducer.encode(piece.encode())).tobytes()
 
-    def _matches(self, text: str) -> bytes:
-        return b"".join([self.known.get(p) or self._learn(p, True) for p in self.split.findall(text)])
-
-    def _learn(self, part: str, single: bool) -> bytes:
-        """Ids of a match, or of a part that may hold several."""
-        ids = self.earlier.get(part)
-        if ids is None:
-            # Letters are a single match, with or without a blank before them.
-            ids = self._encode(part) if single or part[1:].isalpha() else self._matches(part)
-        if len(part) <= KEPT_LENGTH:
-            if len(self.known) > KEPT_PARTS:
-                self.known, self.earlier = {}, self.known  # parts that are still in use move on
-            self.known[part] = ids
-        return ids
+    def _part(self, part: str) -> bytes:
+        """Ids of a part with the blank before it. Letters are a single match with it."""
+        ids = self.parts.before.get(part) or (self._encode if part.isalpha() else self._matches)(" " + part)
+        return self.parts.keep(part, ids)
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian 32-bit integers."""
         if self.run.search(text):
             return self._matches(text)
         first, *rest = text.split(" ")
-        return self._matches(first) + b"".join([self.known.get(p) or self._learn(p, False) for p in map(" ".__add__, rest)])
+        get = self.parts.now.get
+        return self._matches(first) + b"".join([get(p) or self._part(p) for p in rest])
 
 
 def stream_text(ids: Iterable[int], tokens: dict[int, bytes]) -> Iterator[str]:
