@@ -25,11 +25,10 @@ from touchline.llm.token_files import id_lists
 from touchline.llm.words import pieces
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Bounds of what a task remembers: two generations of matches and of parts take 30 MB each at most, the moves 30 MB.
+# Parts of text that a task remembers, in each of four stores; its other stores follow from it. This many take 150 MB
+# in all. Fewer take less memory and more time.
 KEPT_PARTS = 200_000
 KEPT_LENGTH = 40
-KEPT_MOVES = 250_000
-KEPT_EDGES = 20_000
 AHEAD = 5
 NEVER = 1 << 60  # a rank that no rule has
 
@@ -42,8 +41,8 @@ def parse_ranks(file_bytes: bytes) -> dict[bytes, int]:
 class Transducer:
     """Turns the bytes of one piece of text into token ids."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+    def __init__(self, ranks: dict[bytes, int], kept_parts: int = KEPT_PARTS):
+        self.ranks, self.kept_moves, self.kept_edges = ranks, 100_000 + kept_parts, 10_000
         self.tokens = {rank: token for token, rank in ranks.items()}
         # Every beginning of a token: its rank, or -1 where it is no token itself.
         self.begun = {token[:n]: -1 for token in ranks for n in range(1, len(token))} | ranks
@@ -87,7 +86,7 @@ class Transducer:
         Of two equal rules, the left one applies first.
         """
         rank_of = self.ranks.get
-        if len(self.edges) > KEPT_EDGES:
+        if len(self.edges) > self.kept_edges:
             self.edges.clear()
         for token, side in ((left, 1), (right, 0)):
             if token << 1 | side not in self.edges:
@@ -125,7 +124,7 @@ class Transducer:
         if piece in self.ranks:
             return [self.ranks[piece]]
         moves, lengths, end = self.moves, self.lengths, len(piece)
-        if len(moves) + len(self.ahead) > KEPT_MOVES:
+        if len(moves) + len(self.ahead) > self.kept_moves:
             moves.clear()
             self.ahead.clear()
         token = self._longest(piece, 0)
@@ -154,13 +153,14 @@ class Transducer:
 class Recent:
     """Ids of texts that were met lately. When one generation is full, those still in use move on to the next."""
 
-    def __init__(self):
+    def __init__(self, kept_parts: int):
+        self.kept_parts = kept_parts
         self.now: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
 
     def keep(self, text: str, ids: bytes) -> bytes:
         if len(text) <= KEPT_LENGTH:
-            if len(self.now) > KEPT_PARTS:
+            if len(self.now) > self.kept_parts:
                 self.now, self.before = {}, self.now
             self.now[text] = ids
         return ids
@@ -174,12 +174,12 @@ class Encoder:
     blank-separated parts, which are remembered.
     """
 
-    def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
+    def __init__(self, ranks: dict[bytes, int], split: str = SPLIT, kept_parts: int = KEPT_PARTS):
         import regex
         self.split = regex.compile(split)
         self.run = regex.compile(r"\s\s")
-        self.transducer = Transducer(ranks)
-        self.matches, self.parts = Recent(), Recent()
+        self.transducer = Transducer(ranks, kept_parts)
+        self.matches, self.parts = Recent(kept_parts), Recent(kept_parts)
 
     def _matches(self, text: str) -> bytes:
         get = self.matches.now.get
@@ -233,12 +233,15 @@ class TokenBytes:
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], split: str = SPLIT, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
-    """Token ids of every text: ``id_col`` and ids. Null and empty texts have no ids; rows stay as many as they were."""
+                 text_col: str = "text", kept_parts: int = KEPT_PARTS) -> DataFrame:
+    """Token ids of every text: ``id_col`` and ids. Null and empty texts have no ids; rows stay as many as they were.
+
+    Each task remembers the ids of ``kept_parts`` recent parts of text.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(sent.value, split)  # goes with the task, as it takes 100 MB
+        encoder = Encoder(sent.value, split, kept_parts)
         for batch in batches:
             for piece in pieces(batch):
                 ids = [encoder.encode(t) if t else b"" for t in piece["text"].to_pylist()]

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 2 << 20  # text handled at once; a longer text is a piece of its own
+PIECE_BYTES = 1 << 20  # text handled at once; a longer text is a piece of its own
 
 _RNG = np.random.default_rng(20240611)
 _BYTE_VALUE = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
