@@ -48,7 +48,8 @@ def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """Token ids of every text, with its id."""
     with open(corpus_queries.tokenizer_file("byte_bpe_multi_50k.tiktoken"), "rb") as file:
         ranks = byte_bpe.parse_ranks(file.read())
-    return byte_bpe.encode_texts(docs, ranks)
+    # Other stages have left less memory than a job of its own would find.
+    return byte_bpe.encode_texts(docs, ranks, kept_parts=30_000)
 
 
 STAGES = [
