@@ -9,6 +9,8 @@ from touchline.operators import metrics
 from touchline.operators.asof import nearest_asof
 from touchline.plans import fixtures as FX
 from touchline.sources.fixtures import current_fixtures
+from touchline.sources.tables import read_table
+from touchline.sources.writers import VersionedTable
 
 from .conftest import assert_same_rows, run_sql
 
@@ -126,9 +128,21 @@ def test_ingest_fixtures_rerun_is_stable(spark, sf0001, tmp_path):
     assert len(first) == len({r[0] for r in first})
 
 
+def test_ingest_fixtures_keeps_what_earlier_landings_brought(spark, sf0001, tmp_path):
+    raw = read_table(spark, sf0001, "fixtures")
+    late = F.col("fixture_id") % 2 == 0
+    for name, part in (("late", raw.filter(late)), ("early", raw.filter(~late)), ("whole", raw)):
+        part.write.parquet(f"{tmp_path}/{name}/fixtures.parquet")
+    for name, out in (("late", "parts"), ("early", "parts"), ("late", "parts"), ("whole", "once")):
+        FX.ingest_fixtures(spark, f"{tmp_path}/{name}", f"{tmp_path}/{out}")
+    for table in ("quarantine", "current", "matches", "team_stats", "lineups"):
+        parts, once = (sorted(map(str, VersionedTable(spark, f"{tmp_path}/{out}/fixtures_landed/{table}").read().collect()))
+                       for out in ("parts", "once"))
+        assert parts == once and (once or table == "quarantine"), table
+
+
 def test_filter_scope_pushes_ids_and_matches_names_loosely(spark, sf001):
     from touchline.operators.scope import filter_scope
-    from touchline.sources.tables import read_table
     df = spark.createDataFrame([(1, 10, "Club A "), (1, 11, "club a"), (2, 10, "Club B")],
                                "league_id bigint, season_id bigint, team_name string")
     assert filter_scope(df, league_id=1, team_name="CLUB A").count() == 2

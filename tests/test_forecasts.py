@@ -58,6 +58,34 @@ def test_playoffs_play_every_round(spark, sf0001, outcome_model):
     assert sorted(map(str, rows)) == sorted(map(str, fc.simulate_playoffs(spark, sf0001, outcome_model).collect()))
 
 
+def test_final_table_of_certain_and_open_places(spark):
+    # Made-up season of ten teams. Team n has won n times by one goal against team 0; four games are left.
+    done = [(100 * n + i, 1, n, 0, 1, 0) for n in range(1, 10) for i in range(n)]
+    left = [(1, 1, 1, 3, 0.5, 0.2), (2, 1, 2, 3, 0.3, 0.3), (3, 1, 9, 0, None, None), (4, 1, 1, 0, 0.25, 0.5)]
+    sides = "fixture_id long, season_id long, home_team_id long, away_team_id long"
+    got = {r["team_id"]: r for r in fc.final_table_of(spark.createDataFrame(done, f"{sides}, home_goals long, away_goals long"),
+                                                      spark.createDataFrame(left, f"{sides}, win double, draw double")).collect()}
+    # Teams 4 to 9 and 3 are safe, 0 is out; team 1 (3 points) needs more than team 2 (6 points) ends with.
+    chance = sum(p * q * r for g, p in {3: 0.5, 1: 0.2, 0: 0.3}.items() for h, q in {3: 0.25, 1: 0.5, 0: 0.25}.items()
+                 for k, r in {3: 0.3, 1: 0.3, 0: 0.4}.items() if 3 + g + h > 6 + k)
+    assert [got[t]["playoff_chance"] for t in (0, 3, 4, 9)] == [0, 1, 1, 1]
+    assert got[1]["playoff_chance"] == pytest.approx(chance, abs=0.01)
+    assert sum(r["playoff_chance"] for r in got.values()) == pytest.approx(8)
+    assert (got[9]["expected_points"], got[9]["remaining"], got[9]["played"], got[0]["remaining"]) == (27, 1, 9, 2)
+    assert got[1]["expected_points"] == pytest.approx(3 + 1.7 + 1.25)
+
+
+def test_final_table_forecast_covers_every_current_team(spark, sf0001, outcome_model, tmp_path):
+    rows = fc.forecast_final_table(spark, sf0001, outcome_model, str(tmp_path)).collect()
+    seasons = {}
+    for r in rows:
+        seasons.setdefault(r["season_id"], []).append(r)
+    for teams in seasons.values():
+        assert sum(r["playoff_chance"] for r in teams) == pytest.approx(min(8, len(teams)))
+        assert all(r["points"] <= r["expected_points"] <= r["points"] + 3 * r["remaining"] for r in teams)
+    assert rows and 2 * spark.read.parquet(f"{tmp_path}/remaining_fixtures").count() == sum(r["remaining"] for r in rows)
+
+
 def test_forecast_goals_of_both_sides(spark, sf0001, tmp_path):
     for r in fc.forecast_goals(spark, sf0001, out_dir=str(tmp_path)).collect():
         if r["error"] is None:

@@ -58,7 +58,7 @@ def referee_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = current_fixtures(_fixtures(spark, data_dir))
     ref = referee_of()
     return cur.select("fixture_id", ref["id"].alias("referee_id"), ref["name"].alias("referee"),
-                      F.coalesce(F.size("officials"), F.lit(0)).cast("bigint").alias("officials_count"))
+                      F.coalesce(F.array_size("officials"), F.lit(0)).cast("bigint").alias("officials_count"))
 
 
 REFEREE_ASSIGNMENTS_SQL = f"""
@@ -250,16 +250,16 @@ GROUP BY lab.label
 """
 
 
-def fixture_team_stats_of(fixtures: DataFrame, current: bool = False) -> DataFrame:
+def fixture_team_stats_of(fixtures: DataFrame, current: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per statistics entry of each current fixture, with the team's name and side.
 
-    ``current`` says the input already holds one current fetch per fixture.
+    ``current`` says the input already holds one current fetch per fixture; ``keep`` names fixture columns to add.
     """
     from touchline.functions.json_values import number_or_total
     cur = fixtures if current else current_fixtures(fixtures)
-    ex = cur.select("fixture_id", "participants", F.explode("statistics").alias("s"))
+    ex = cur.select("fixture_id", *keep, "participants", F.explode("statistics").alias("s"))
     part = F.try_element_at(F.filter("participants", lambda p: p["id"] == F.col("s.participant_id")), F.lit(1))
-    return ex.select("fixture_id", F.col("s.participant_id").alias("team_id"), part["name"].alias("team_name"),
+    return ex.select("fixture_id", *keep, F.col("s.participant_id").alias("team_id"), part["name"].alias("team_name"),
                      F.coalesce(part["location"] == "home", F.lit(False)).alias("is_home"),
                      F.col("s.type_id").alias("type_id"), F.col("s.name").alias("name"), F.col("s.code").alias("code"),
                      number_or_total(F.col("s.value")).alias("value_num"))
@@ -621,32 +621,33 @@ def match_rows(fixtures: DataFrame, current: bool = False) -> DataFrame:
 
 
 def ingest_fixtures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land fixture payloads: matches (upserted, newest fetch wins), team details, lineups, quarantine.
+    """Land fixture payloads: current fetches (upserted, newest wins), matches, team details, lineups, quarantine.
 
-    Every table is partitioned by season. Fetches whose kick-off text does not
-    parse are also copied to a quarantine table for inspection; their match
-    row is still kept, with a null kick-off. Rerunning on the same input
-    leaves the same tables.
+    A landing may hold any part of the fixtures, such as a season's newest ones: what earlier landings
+    brought stays. Every table is partitioned by season and read with ``VersionedTable``. Fetches whose
+    kick-off text does not parse are also copied to a quarantine table for inspection; their match
+    row is still kept, with a null kick-off. Rerunning on the same input, also after a stop, leaves
+    the same tables.
     """
     from touchline.session import output_path
-    from touchline.sources.writers import VersionedTable, read_back, upsert_latest, write_table
+    from touchline.sources.writers import VersionedTable, upsert_latest
 
     raw = _fixtures(spark, data_dir)
     root = output_path(spark, out_dir, "fixtures_landed")
-    write_table(raw.filter(cal.parse_kickoff("starting_at").isNull()), f"{root}/quarantine", ["season_id"])
+
+    def table(name: str) -> VersionedTable:
+        return VersionedTable(spark, f"{root}/{name}", ["season_id"])
+    unparsed, known = raw.filter(cal.parse_kickoff("starting_at").isNull()), table("quarantine").read()
+    table("quarantine").commit((unparsed if known is None else known.unionByName(unparsed)).distinct())
     # The current fetch per fixture is landed once (one shuffle of the raw
     # fetches); the match, team and lineup tables are projections of it, and
     # each re-read prunes the nested columns it does not need.
-    current = current_fixtures(raw)
-    write_table(current, f"{root}/current", ["season_id"])
-    cur = read_back(spark, f"{root}/current", current.schema)
-    matches = VersionedTable(spark, f"{root}/matches", ["season_id"])
-    upsert_latest(matches, match_rows(cur, current=True), ["fixture_id"],
-                  [F.col("fetched_at").desc_nulls_last(), F.col("status").desc_nulls_last()])
-    team_stats = fixture_team_stats_of(cur, current=True).join(cur.select("fixture_id", "season_id"), "fixture_id")
-    write_table(team_stats, f"{root}/team_stats", ["season_id"])
-    write_table(fixture_lineups_of(cur, current=True), f"{root}/lineups", ["season_id"])
-    return matches.read().select(*MATCH_COLUMNS)
+    upsert_latest(table("current"), raw, ["fixture_id"], [F.col("fetched_at").desc_nulls_last(), F.col("status").desc_nulls_last()])
+    cur = table("current").read()
+    table("matches").commit(match_rows(cur, current=True))
+    table("team_stats").commit(fixture_team_stats_of(cur, current=True, keep=("season_id",)))
+    table("lineups").commit(fixture_lineups_of(cur, current=True))
+    return table("matches").read().select(*MATCH_COLUMNS)
 
 
 INGEST_FIXTURES_SQL = f"""
