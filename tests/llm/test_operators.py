@@ -128,6 +128,11 @@ def test_benchmark_words_equal_brute_force(spark):
         assert {r["doc_id"]: (r["n_words"], list(r["hit_words"]), r["items"]) for r in found.collect()} == {
             0: (16, list(range(1, 15)), ["1"]), 1: (10, list(range(10)), ["1"]), 2: (9, [], []), 3: (3, [1, 2], ["2"]),
             4: (0, [], []), 5: (0, [], []), 6: (2, [], [])}
+        # Rows with one id, or none, stay apart.
+        same = spark.createDataFrame([(1, item), (1, "short item"), (None, "short item"), (None, None)], "doc_id long, text string")
+        found = decontamination.find_benchmark_text(same, benchmark, part_windows=part)
+        assert sorted((r["doc_id"] or 0, r["n_words"], r["items"]) for r in found.collect()) == [
+            (0, 0, []), (0, 2, ["2"]), (1, 2, ["2"]), (1, 14, ["1"])]
 
 
 ODD = ["", " ", "  a \n\n b", "x" * 3000, " " * 300 + "a", "don't I'LL we've 's", "ΟΔΟΣ naïve éx", "a b　c",

@@ -91,7 +91,7 @@ def _scan(docs: DataFrame, windows: WindowSet) -> DataFrame:
                     pa.array([sorted(hit[i]) if i in hit else [] for i in n], pa.list_(pa.int32())),
                     pa.array([sorted(items[i]) if i in items else [] for i in n], pa.list_(pa.string())),
                 ], names=["id", "n_words", "hit_words", "items"])
-    return docs.mapInArrow(of, "id long, n_words long, hit_words array<int>, items array<string>")
+    return docs.mapInArrow(of, f"id {docs.schema['id'].dataType.simpleString()}, n_words long, hit_words array<int>, items array<string>")
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
@@ -102,8 +102,8 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
     (ids as text, ascending). Words are runs of letters, digits and non-ASCII
     characters; A-Z are lower-cased. An item with fewer than ``window`` words is
     one window; items without words or without an id match nothing. Null and empty texts have no words.
-    With an empty benchmark, no word is hit. ``docs`` needs unique doc_ids only
-    when the benchmark has more than ``part_windows`` windows.
+    With an empty benchmark, no word is hit. Every row of ``docs`` gives one row, equal ids or not: for a
+    benchmark of more than ``part_windows`` windows the rows are numbered and stored before the scans.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "benchmark-windows")
@@ -111,6 +111,10 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
     stored = spark.read.parquet(path)
     parts = max(1, -(-stored.count() // part_windows))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text"))
+    if parts > 1:
+        numbered = scratch_path(spark, "numbered-texts")
+        texts.select(F.struct("id", F.monotonically_increasing_id().alias("row")).alias("id"), "text").write.parquet(numbered)
+        texts = spark.read.parquet(numbered)
     scans = [_scan(texts, WindowSet(stored.where(F.pmod("hash", F.lit(parts)) == part).collect()))
              for part in range(parts)]
     found = functools.reduce(DataFrame.union, scans)
@@ -118,6 +122,6 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
         found = found.groupBy("id").agg(
             F.max("n_words").alias("n_words"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("hit_words")))).alias("hit_words"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")).withColumn("id", F.col("id.id"))
     return found.withColumnRenamed("id", "doc_id")
 
