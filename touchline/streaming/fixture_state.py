@@ -121,7 +121,7 @@ def run_match_outcomes(spark: SparkSession, source: str, root: str, checkpoint:
     cols = ["season_id", *RESULT_COLUMNS]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*cols)
+        batch = batch.select(*cols).persist()  # both tables read it; the stateful aggregation runs once
         s_head, r_head = standings.head(), results.head()
         if not (s_head and s_head[1] >= batch_id):
             old = results.read()
@@ -135,6 +135,7 @@ def run_match_outcomes(spark: SparkSession, source: str, root: str, checkpoint:
             standings.commit(new.filter(F.col("played") != 0), batch_id)
         if not (r_head and r_head[1] >= batch_id):
             upsert_latest(results, batch, ["fixture_id"], [F.col("fetched_at").desc(), F.col("status").desc()], batch_id)
+        batch.unpersist()
 
     stream = latest_results(fixture_fetch_stream(spark, source, max_files_per_trigger))
     _run(stream.writeStream.outputMode("update").foreachBatch(apply), checkpoint, timeout_s)
