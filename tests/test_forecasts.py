@@ -37,6 +37,26 @@ def outcome_model(spark, sf0001, tmp_path_factory):
     return fc.train_outcome_model(spark, sf0001, str(tmp_path_factory.mktemp("outcome")))
 
 
+def _counted(spark, rows):
+    """The rows, and a counter of how often any of them is worked out."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+    return rows.mapInArrow(count, rows.schema), seen
+
+
+@pytest.mark.parametrize("job", [fc.train_outcome_model])
+def test_matches_to_learn_from_are_worked_out_once(spark, sf0001, tmp_path, monkeypatch, job):
+    stored = fc.materialize(fc.finished_matches(spark, sf0001))
+    rows, seen = _counted(spark, stored)
+    monkeypatch.setattr(fc, "finished_matches", lambda *_: rows)
+    job(spark, sf0001, str(tmp_path))
+    assert seen.value == stored.count() > 0
+
+
 def test_the_opponent_changes_the_forecast(spark, sf0001, outcome_model):
     matches = fc.upcoming_matches(spark, sf0001).filter(F.col("error").isNull())
     stronger = matches.withColumn("away_win_pct", F.lit(100.0)).withColumn("away_strength", F.lit(1.0)) \
