@@ -48,7 +48,7 @@ def _counted(spark, rows):
     return rows.mapInArrow(count, rows.schema), seen
 
 
-@pytest.mark.parametrize("job", [fc.train_outcome_model])
+@pytest.mark.parametrize("job", [fc.train_outcome_model, fc.forecast_goals])
 def test_matches_to_learn_from_are_worked_out_once(spark, sf0001, tmp_path, monkeypatch, job):
     stored = fc.materialize(fc.finished_matches(spark, sf0001))
     rows, seen = _counted(spark, stored)
