@@ -57,6 +57,13 @@ def test_matches_to_learn_from_are_worked_out_once(spark, sf0001, tmp_path, monk
     assert seen.value == stored.count() > 0
 
 
+def test_statistics_are_read_once_for_all_snapshots(spark, sf0001):
+    stored, players, seasons = (fc.materialize(fc.read_table(spark, sf0001, t)) for t in ("team_match_stats", "player_seasons", "seasons"))
+    rows, seen = _counted(spark, stored)
+    fc.with_match_features(fc._matches(spark, sf0001), rows, players, seasons).collect()
+    assert seen.value == stored.count() > 0
+
+
 def test_the_opponent_changes_the_forecast(spark, sf0001, outcome_model):
     matches = fc.upcoming_matches(spark, sf0001).filter(F.col("error").isNull())
     stronger = matches.withColumn("away_win_pct", F.lit(100.0)).withColumn("away_strength", F.lit(1.0)) \
