@@ -7,8 +7,10 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from touchline.ml import boosting, joint_trees
@@ -217,6 +219,13 @@ def test_boosted_classes_learn_and_every_model_reloads(spark, tmp_path):
     assert right > 0.95
 
 
+def test_the_deep_tree_grows_from_stored_places(spark):
+    rows = VectorAssembler(inputCols=["x1", "x2"], outputCol="features").transform(_planted(spark).withColumn("label", F.col("y")))
+    tree = zoo.regressors(2, ["x1", "x2"])["tree"](rows)
+    plain = DecisionTreeRegressor(maxDepth=30, seed=zoo.SEED).fit(rows)
+    assert tree.getCacheNodeIds() and tree.toDebugString.split("\n")[1:] == plain.toDebugString.split("\n")[1:]
+
+
 def test_a_curve_is_flagged_where_a_line_misses_it(spark):
     x = np.linspace(0, 4, 200)
     rows = [("line", float(a * a), float(4 * a - 2)) for a in x] + [("curve", float(a * a + (-1) ** i * 0.1), float(a * a)) for i, a in enumerate(x)]
