@@ -124,6 +124,11 @@ def test_trailing_mean_across_months(spark, monkeypatch, series_rows):
             assert mean == (sum(known) / len(known) if known else None)
 
 
+def test_latest_rows_are_picked_before_any_shuffle(spark, sf0001):
+    plan = TS.latest_team_row(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.index("Final") < plan.index("Exchange") < plan.index("Partial")
+
+
 def test_positions_spread_a_busy_date_and_undated_rows(spark):
     days = [None] * 300 + ["2024-01-02"] * 400 + ["2024-01-01"] * 50 + ["2024-02-01"] * 5
     rows = [(str(i * 7919 % 1000), i, d) for i, d in enumerate(days)]
