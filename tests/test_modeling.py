@@ -67,6 +67,23 @@ def test_samme_learns_planted_classes_and_reloads(spark):
     assert [r[0] for r in pred.select("prediction").collect()] == [r[0] for r in again.select("prediction").collect()]
 
 
+def test_samme_takes_one_pass_a_round_and_weighs_rows_as_by_hand(spark, monkeypatch):
+    monkeypatch.setattr(joint_trees, "BLOCK_ROWS", 100)
+    df = _planted(spark)
+    spark.sparkContext.setJobGroup("stumps", "stumps")
+    model = boosting.fit_samme(df, ["x1", "x2"], rounds=20)
+    spark.sparkContext.setJobGroup("others", "others")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("stumps")) <= len(model.stumps) + 10
+    rows = np.array(df.select("x1", "x2", "label").collect())
+    weight = np.ones(len(rows))
+    for stump in model.stumps:
+        left = rows[:, stump["feature"]] <= model.cuts[stump["feature"]][stump["split"]]
+        missed = np.where(left, stump["left"], stump["right"]) != rows[:, 2]
+        error = weight[missed].sum() / weight.sum()
+        assert stump["alpha"] == pytest.approx(np.log((1 - error) / error) + np.log(2))
+        weight[missed] *= np.exp(stump["alpha"])
+
+
 def test_adaboost_r2_beats_a_constant(spark):
     from pyspark.ml.feature import VectorAssembler
     df = VectorAssembler(inputCols=["x1", "x2"], outputCol="features").transform(
