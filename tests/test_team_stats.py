@@ -129,6 +129,19 @@ def test_latest_rows_are_picked_before_any_shuffle(spark, sf0001):
     assert plan.count("Exchange hashpartitioning") == 1 and plan.index("Final") < plan.index("Exchange") < plan.index("Partial")
 
 
+def test_rows_to_split_are_worked_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+    rows = spark.range(500).selectExpr("cast(id as string) match_id", "id team_id", "timestamp_ntz'2024-01-01' match_date")
+    split = TS.chronological_split_of(rows.mapInArrow(count, rows.schema))
+    assert split.where("split = 'train'").count() == 400 and split.where("split = 'test'").count() == 100
+    assert seen.value == 500
+
+
 def test_positions_spread_a_busy_date_and_undated_rows(spark):
     days = [None] * 300 + ["2024-01-02"] * 400 + ["2024-01-01"] * 50 + ["2024-02-01"] * 5
     rows = [(str(i * 7919 % 1000), i, d) for i, d in enumerate(days)]
