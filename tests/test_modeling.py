@@ -99,6 +99,29 @@ def test_adaboost_r2_beats_a_constant(spark):
     assert [r[0] for r in pred.select("prediction").collect()] == [r[0] for r in again.select("prediction").collect()]
 
 
+def test_r2_rounds_weigh_rows_by_their_errors_in_few_jobs(spark):
+    df = VectorAssembler(inputCols=["x1", "x2"], outputCol="features").transform(_planted(spark).withColumn("label", F.col("y"))).cache()
+    df.count()
+    jobs = []
+    for rounds in (2, 5):
+        spark.sparkContext.setJobGroup(f"r2-{rounds}", "boosting")
+        model = boosting.fit_r2(df, rounds=rounds)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"r2-{rounds}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] - jobs[0] == 3 * 4  # three levels and the errors
+
+    x, y = np.array([r["features"].toArray() for r in df.collect()]), np.array([r["label"] for r in df.collect()])
+    bins, weight = joint_trees.bin_of(x, model.cuts), np.ones(len(y))
+    for tree, alpha in zip(model.trees, model.alphas):
+        error = np.abs(y - tree.scores(bins)[0])
+        node = tree.descend(bins, 3)[0][0]
+        for k in np.unique(node[node >= 0]):
+            assert tree.value[3][0, k] == pytest.approx(np.average(y[node == k], weights=weight[node == k]), abs=1e-4)
+        share = (weight @ error) / (error.max() * weight.sum())
+        assert alpha == pytest.approx(np.log((1 - share) / share), abs=1e-4)
+        weight *= np.exp(-alpha * (1 - error / error.max()))
+
+
 def test_samme_with_no_useful_split_still_predicts(spark):
     df = spark.createDataFrame([(1.0, 0.0), (1.0, 1.0), (1.0, 2.0)], "x1 double, label double")
     model = boosting.fit_samme(df, ["x1"], rounds=5)
