@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
+from touchline.operators.strength import strength_rows, team_strength
 from touchline.plans import forecasts as fc
 from touchline.plans import model_inputs as mi
 from touchline.plans import payloads as pa
@@ -145,3 +146,13 @@ def test_unseen_category_and_missing_number(spark):
 
 def test_reconciliation_matches_sql(spark, sf0001):
     assert_same_rows(pa.reconcile_player_seasons(spark, sf0001), sf0001, pa.RECONCILE_PLAYER_SEASONS_SQL)
+
+
+def test_strength_moves_statistics_once_and_counts_equal_rows_once(spark):
+    # Made-up rows, one of them twice and one without a date.
+    rows = [("m1", dt.datetime(2024, 8, 1), 1, "Goals_average", "all", 2.0)] * 2 + [
+        ("m1", dt.datetime(2024, 8, 1), 1, "Goals_average", "home", 1.0), ("m2", None, 1, "Goals_average", "all", 5.0)]
+    stats = spark.createDataFrame(rows, "match_id string, match_date timestamp_ntz, team_id long, statistic_type string, statistic_location string, value double")
+    found = team_strength(strength_rows(stats))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [tuple(r) for r in found.collect()] == [(1, dt.datetime(2024, 8, 1), 3.0)]
