@@ -61,6 +61,16 @@ def test_current_fixture_prefers_latest_then_status(spark):
     assert got == {1: "HT", 2: "NS"}
 
 
+def test_lineups_are_dealt_out_before_they_are_sorted(spark):
+    lineup = "array<struct<player_id:bigint,player_name:string,team_id:bigint,position:string,details:array<struct<type_id:bigint,name:string,code:string,value:double>>>>"
+    rows = spark.range(4).selectExpr("id % 2 AS fixture_id", "7L AS season_id", "id AS fetched_at", "'FT' AS status",
+                                     f"from_json('[{{\"player_id\": ' || id || '}}]', '{lineup}') AS lineups")
+    found = FX.fixture_lineups_of(rows)
+    assert sorted((r["fixture_id"], r["player_id"]) for r in found.collect()) == [(0, 2), (1, 3)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan.split("Exchange")[-1]  # a split holds far more lineups than a part
+
+
 def test_nearest_asof_ties_and_directions(spark):
     obs = spark.createDataFrame([(1, "2024-01-01", 10.0), (1, "2024-01-05", 50.0), (2, "2024-01-03", 7.0)],
                                 "k bigint, t string, v double").withColumn("t", F.col("t").cast("timestamp_ntz"))
