@@ -1,11 +1,14 @@
-"""Landed JSON documents: declared schema on read, malformed documents set aside."""
+"""Landed JSON documents: declared schema on read, malformed documents set aside. Merges into landed tables."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from touchline.sources.tables import SCHEMAS, read_json_table
+from touchline.sources.writers import upsert_latest
 
 # Made-up payload documents for the test: two good ones, one cut off, one with a wrong type.
 LINES = [
@@ -29,3 +32,19 @@ def test_read_json_table_splits_good_and_rejected_documents(spark):
     bad = rejected.collect()
     assert len(bad) == 2 and all(r["source_file"].endswith("part.json") for r in bad)
     assert any('"four"' in r["_corrupt_record"] for r in bad)
+
+
+def test_merged_rows_are_dealt_out_before_they_are_sorted(spark):
+    class Landed:
+        """A table without rows that hands back what it is given."""
+
+        def read(self):
+            return None
+
+        def commit(self, rows, batch_id):
+            return rows
+    rows = spark.range(4).selectExpr("id % 2 AS key", "id AS fetched")
+    found = upsert_latest(Landed(), rows, ["key"], [F.col("fetched").desc()])
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 2), (1, 3)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan.split("Exchange")[-1]
